@@ -11,7 +11,7 @@ from starload.functions.text import _col, strip_outer
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number, possibly written with a zero fraction ("5001.0").
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE_OR_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def parse_number(c, stripped: bool = False) -> Column:
@@ -37,15 +37,13 @@ def parse_id(c, stripped: bool = False) -> Column:
 def parse_date(c, stripped: bool = False) -> Column:
     """Loan date from 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' (time dropped).
 
-    Any other shape, or an impossible calendar date or time, gives null.  The
-    date is the one written: no time-zone conversion takes place.
+    Any other shape, or an impossible calendar date or time of day, gives
+    null.  The date is the one written: no time-zone conversion takes place.
     """
     s = _col(c) if stripped else strip_outer(c)
-    day = F.try_to_date(s, "yyyy-MM-dd")
-    with_time = F.when(
-        s.rlike(_DATE_TIME) & F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(),
-        F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
-    return F.coalesce(day, with_time)
+    time_ok = (F.length(s) == 10) | (
+        (F.substring(s, 12, 2).cast("int") < 24) & (F.substring(s, 15, 2).cast("int") < 60)
+        & (F.substring(s, 18, 2).cast("int") < 60))
+    return F.when(s.rlike(_DATE_OR_DATE_TIME) & time_ok,
+                  F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
 
-
-__all__ = ["parse_date", "parse_id", "parse_measure", "parse_number", "_col"]

@@ -37,7 +37,9 @@ def clean_feed(feed: DataFrame, missing_label: str = MISSING_LABEL) -> DataFrame
     * numbers: doubles, as the total-fine rule compares them.
     * ``m_dias``, ``m_multa``, ``m_total``: the storage form of the measures,
       read exactly from the text: days truncated toward zero, fines rounded
-      half away from zero to cents.
+      half away from zero to cents (null when out of the storage range).
+    * ``_x_dias``, ``_x_multa``, ``_x_total``: the same values before the
+      storage cast, for the range check.
     """
     keep = [c for c in KEEP if c in feed.columns]
     parsed = ["id_prestamo", "fecha_prestamo"] + NUMERIC_COLUMNS
@@ -52,9 +54,16 @@ def clean_feed(feed: DataFrame, missing_label: str = MISSING_LABEL) -> DataFrame
         parse_measure("_s_dias_prestamo", 10, stripped=True).try_cast("int").alias("m_dias"),
         parse_measure("_s_multa_diaria", stripped=True).try_cast("decimal(10,2)").alias("m_multa"),
         parse_measure("_s_total_multa", stripped=True).try_cast("decimal(10,2)").alias("m_total"),
+        parse_measure("_s_multa_diaria", stripped=True).alias("_x_multa"),
+        parse_measure("_s_total_multa", stripped=True).alias("_x_total"),
+        _toward_zero(parse_measure("_s_dias_prestamo", 10, stripped=True)).alias("_x_dias"),
     )
 
 
+def _toward_zero(x):
+    return F.when(x < 0, F.ceil(x)).otherwise(F.floor(x))
+
+
 def null_audit(feed: DataFrame) -> DataFrame:
     """Missing values per required column, before cleaning; warns, drops nothing.
 

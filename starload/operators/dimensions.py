@@ -86,3 +86,51 @@ def date_dimension(rows: DataFrame, date_col: str = "fecha_prestamo",
         F.dayofmonth("fecha").alias("dia"))
     return Dimension(table=table, lookup=table.select("fecha", "id_fecha"), id_col="id_fecha",
                      keys=["fecha"])
+
+
+def build_dimensions(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], date_col: str | None,
+                     order: Sequence[str] = FEED_ORDER) -> dict[str, Dimension]:
+    """Build several dimensions from the same rows in one pass.
+
+    ``specs`` maps a table name to (key column, natural key of one or two
+    text columns); ``date_col`` adds the date dimension ``dim_fecha``.  All
+    members travel through one spelling aggregation, one member grouping,
+    one numbering and one lookup join, keyed by the table name, so the plan
+    has a handful of shuffles however many dimensions are built.  Date
+    members pass as 'yyyy-MM-dd' text, which the collation leaves unchanged.
+    """
+    order = list(order)
+    entries = []
+    for name, (_, keys) in specs.items():
+        k2 = F.col(keys[1]) if len(keys) > 1 else F.lit("")
+        entries.append(F.struct(F.lit(name).alias("dim"), F.col(keys[0]).alias("k1"), k2.alias("k2")))
+    if date_col is not None:
+        entries.append(F.struct(F.lit("dim_fecha").alias("dim"),
+                                F.date_format(date_col, "yyyy-MM-dd").alias("k1"), F.lit("").alias("k2")))
+    exploded = rows.select(*order, F.explode(F.array(*entries)).alias("e")).select(
+        *order, "e.dim", "e.k1", "e.k2").where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
+    spellings = exploded.groupBy("dim", "k1", "k2").agg(F.min(F.struct(*order)).alias("_first"))
+    folded = [F.col("dim"), fold("k1").alias("_f1"), fold("k2").alias("_f2")]
+    members = (spellings.groupBy(*folded)
+               .agg(F.min_by(F.struct("k1", "k2"), "_first").alias("_m"), F.min("_first").alias("_first")))
+    flat = members.select("dim", "_f1", "_f2", F.col("_m.k1").alias("k1"), F.col("_m.k2").alias("k2"),
+                          *[F.col("_first")[o].alias(f"_o{i}") for i, o in enumerate(order)])
+    prefix = ["dim"] + [f"_o{i}" for i in range(len(order) - 1)]
+    numbered = dense_number(flat, prefix, f"_o{len(order) - 1}", "id", segment=["dim"])
+    lookup = (spellings.select("dim", "k1", "k2", fold("k1").alias("_f1"), fold("k2").alias("_f2"))
+              .join(numbered.select("dim", "_f1", "_f2", "id"), ["dim", "_f1", "_f2"])
+              .select("dim", "k1", "k2", "id"))
+    out = {}
+    for name, (id_col, keys) in specs.items():
+        cols = [F.col("k1").alias(keys[0])] + ([F.col("k2").alias(keys[1])] if len(keys) > 1 else [])
+        table = numbered.where(F.col("dim") == name).select(F.col("id").alias(id_col), *cols)
+        lk = lookup.where(F.col("dim") == name).select(*cols, F.col("id").alias(id_col))
+        out[name] = Dimension(table=table, lookup=lk, id_col=id_col, keys=list(keys))
+    if date_col is not None:
+        fecha = F.to_date("k1", "yyyy-MM-dd")
+        table = numbered.where(F.col("dim") == "dim_fecha").select(
+            F.col("id").alias("id_fecha"), fecha.alias("fecha"), F.year(fecha).alias("anio"),
+            F.month(fecha).alias("mes"), F.dayofmonth(fecha).alias("dia"))
+        out["dim_fecha"] = Dimension(table=table, lookup=table.select("fecha", "id_fecha"),
+                                     id_col="id_fecha", keys=["fecha"])
+    return out

@@ -90,13 +90,13 @@ def rank_by(df: DataFrame, order: Sequence[Column], out: str, method: str = "ran
     The partitioned frame is checkpointed so that its partition ids cannot
     change if a task is re-run.
     """
-    from starload.session import ensure_checkpoint_dir
+    from starload.session import cut_lineage
 
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+              .withColumn("_pid", F.spark_partition_id()))
+    parted = cut_lineage(parted)
     local_fn = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}[method]
     local = parted.withColumn("_loc", local_fn().over(Window.partitionBy("_pid").orderBy(*order)))
     if method == "dense_rank":

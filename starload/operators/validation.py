@@ -30,7 +30,7 @@ def total_is_wrong(days: str = "dias_prestamo", rate: str = "multa_diaria",
 
 
 def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
-                    key: str = "id_prestamo") -> DataFrame:
+                    key: str = "id_prestamo", within: Sequence[str] = ()) -> DataFrame:
     """Add ``duplicado`` and the position of the first row with the same id.
 
     The first position per id is a grouped minimum, partially aggregated
@@ -38,12 +38,15 @@ def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
     placeholder id) therefore never gathers its rows in one window task, and
     adaptive execution splits its join partition.  Null ids are never
     duplicates.  ``primer_*`` columns name the first row for every row.
+    With ``within`` (for example the file name) ids only repeat inside the
+    same value of those columns, as when each file is loaded by its own run.
     """
     order = list(order)
+    keys = list(within) + [key]
     pos = F.struct(*order)
     firsts = (clean.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.min(pos).alias("_first")))
-    joined = clean.join(firsts, key, "left")
+              .groupBy(*keys).agg(F.min(pos).alias("_first")))
+    joined = clean.join(firsts, keys, "left")
     first = F.coalesce(F.col("_first"), pos)
     out = joined.withColumn("duplicado", F.coalesce(pos > F.col("_first"), F.lit(False)))
     for c in order:
@@ -51,9 +54,10 @@ def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
     return out.drop("_first")
 
 
-def classify(clean: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+def classify(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
+             within: Sequence[str] = ()) -> DataFrame:
     """Add ``motivo`` (reject reason or null) and ``valido`` to a cleaned feed."""
-    flagged = flag_duplicates(clean, order)
+    flagged = flag_duplicates(clean, order, within=within)
     motivo = (F.when(F.col("duplicado"), F.lit(REASON_DUPLICATE))
               .when(total_is_wrong(), F.lit(REASON_BAD_TOTAL)))
     return (flagged.withColumn("motivo", motivo)

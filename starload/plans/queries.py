@@ -15,29 +15,34 @@ from starload.plans.star import LoanStar
 from starload.sources.tables import read_feed, read_log
 
 
-def _star(spark: SparkSession, folder: str) -> LoanStar:
-    return LoanStar(read_feed(spark, folder))
+def _star(spark: SparkSession, folder: str, dimensions: bool = True) -> LoanStar:
+    return LoanStar(read_feed(spark, folder)).materialize(dimensions)
+
+
+def _feed_view(spark: SparkSession, folder: str) -> LoanStar:
+    """A star for row-level views, which need no dimensions."""
+    return _star(spark, folder, dimensions=False)
 
 
 # Feed cleaning and validation
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.clean_text_view(_star(spark, folder))
+    return Q.clean_text_view(_feed_view(spark, folder))
 
 
 def coerce_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.coerce_date_view(_star(spark, folder))
+    return Q.coerce_date_view(_feed_view(spark, folder))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.coerce_numeric_view(_star(spark, folder))
+    return Q.coerce_numeric_view(_feed_view(spark, folder))
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.date_parts_view(_star(spark, folder))
+    return Q.date_parts_view(_feed_view(spark, folder))
 
 
 def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.cast_measures_view(_star(spark, folder))
+    return Q.cast_measures_view(_feed_view(spark, folder))
 
 
 def required_null_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,19 +50,19 @@ def required_null_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_key_rule(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.duplicate_key_view(_star(spark, folder))
+    return Q.duplicate_key_view(_feed_view(spark, folder))
 
 
 def amount_consistency_rule(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.amount_consistency_view(_star(spark, folder))
+    return Q.amount_consistency_view(_feed_view(spark, folder))
 
 
 def validate_split(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.validate_split_view(_star(spark, folder))
+    return Q.validate_split_view(_feed_view(spark, folder))
 
 
 def reject_records(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.reject_records_view(_star(spark, folder))
+    return Q.reject_records_view(_feed_view(spark, folder))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,23 +70,23 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.conflicting_duplicate_ids(_star(spark, folder))
+    return Q.conflicting_duplicate_ids(_feed_view(spark, folder))
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.spelling_variants(_star(spark, folder))
+    return Q.spelling_variants(_feed_view(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.late_arrivals(_star(spark, folder))
+    return Q.late_arrivals(_feed_view(spark, folder))
 
 
 def reject_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.reject_rate_by_file(_star(spark, folder))
+    return Q.reject_rate_by_file(_feed_view(spark, folder))
 
 
 def reject_reasons_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.reject_reasons_summary(_star(spark, folder))
+    return Q.reject_reasons_summary(_feed_view(spark, folder))
 
 
 def file_arrival_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,3 +238,94 @@ def sampled_fine_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_loan_sample(spark: SparkSession, folder: str) -> DataFrame:
     return A.stratified_loan_sample(_star(spark, folder))
+
+
+# Load job, audit tables and run log
+def _loaded(spark: SparkSession, folder: str, name: str):
+    from starload.plans.warehouse import Warehouse, run_load, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, name))
+    summary = run_load(read_feed(spark, folder), wh, history=read_log(spark, folder))
+    return wh, summary
+
+
+def loan_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    _, summary = _loaded(spark, folder, "loan_warehouse_load")
+    return summary.to_frame(spark)
+
+
+def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _loaded(spark, folder, "reject_sink")
+    return wh.read("etl_errores")
+
+
+def reject_list(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _loaded(spark, folder, "reject_list")
+    return wh.read("etl_errores").select("id_error", "fecha_error", "id_registro",
+                                         "descripcion_error", "fila_csv")
+
+
+def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _loaded(spark, folder, "run_log_append")
+    return wh.read("etl_log")
+
+
+def run_report(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.warehouse import DEFAULT_RUN_TS, DEFAULT_SOURCE, report_lines
+
+    wh, summary = _loaded(spark, folder, "run_report")
+    return report_lines(spark, summary, wh.read("etl_errores"), DEFAULT_RUN_TS, DEFAULT_SOURCE)
+
+
+def full_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.warehouse import Warehouse, full_refresh_rerun as rerun, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "full_refresh_rerun"))
+    return rerun(read_feed(spark, folder), read_log(spark, folder), wh)
+
+
+def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.operators.constraints import unique_key_check as check
+
+    wh, _ = _loaded(spark, folder, "unique_key_check")
+    return check(wh.tables())
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.operators.constraints import foreign_key_check as check
+
+    wh, _ = _loaded(spark, folder, "foreign_key_check")
+    return check(wh.tables())
+
+
+def resume_file_loads(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.runs import resume_file_loads as resume
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "resume_file_loads"))
+    return resume(read_feed(spark, folder), read_log(spark, folder), wh)
+
+
+def log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.runs import log_reconciliation as reconcile
+
+    return reconcile(read_feed(spark, folder), read_log(spark, folder))
+
+
+def run_history_trend(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.runs import run_history_trend as trend
+
+    return trend(read_log(spark, folder))
+
+
+def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.runs import partitioned_fact_export as export
+    from starload.plans.warehouse import scratch_folder
+
+    return export(_star(spark, folder), scratch_folder(spark, "fact_export"))
+
+
+def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.runs import incremental_dimension_merge as merge
+
+    return merge(read_feed(spark, folder))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.cleaning import clean_feed
-from starload.operators.dimensions import Dimension, build_dimension, date_dimension
+from starload.operators.dimensions import Dimension, build_dimensions
 from starload.operators.validation import classify
 from starload.schema import FEED_ORDER, MISSING_LABEL
+from starload.session import cut_lineage
 
 # Each text dimension: table name, key column, natural key.
 TEXT_DIMENSIONS = {
@@ -33,6 +34,7 @@ class LoanStar:
     feed: DataFrame
     missing_label: str = MISSING_LABEL
     order: list[str] = field(default_factory=lambda: list(FEED_ORDER))
+    within: list[str] = field(default_factory=list)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -40,7 +42,7 @@ class LoanStar:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify(self.clean, self.order)
+        return classify(self.clean, self.order, self.within)
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -52,10 +54,30 @@ class LoanStar:
 
     @cached_property
     def dimensions(self) -> dict[str, Dimension]:
-        dims = {name: build_dimension(self.valid, keys, id_col, order=self.order)
-                for name, (id_col, keys) in TEXT_DIMENSIONS.items()}
-        dims["dim_fecha"] = date_dimension(self.valid, order=self.order)
-        return dims
+        return build_dimensions(self.valid, TEXT_DIMENSIONS, "fecha_prestamo", self.order)
+
+    def materialize(self, dimensions: bool = True) -> "LoanStar":
+        """Checkpoint the classified feed (and the dimensions) to cut lineage.
+
+        Every later query of this star then reads the classified rows and the
+        small dimension tables from the checkpoint folder instead of cleaning
+        and classifying the feed again for each branch of its plan.
+        """
+        self.__dict__["classified"] = cut_lineage(self.classified)
+        for k in ("valid", "rejects", "dimensions", "fact"):
+            self.__dict__.pop(k, None)
+        if dimensions:
+            self.materialize_dimensions()
+        return self
+
+    def materialize_dimensions(self) -> "LoanStar":
+        """Checkpoint the dimension tables and spelling lookups (small tables)."""
+        for d in self.dimensions.values():
+            same = d.lookup is d.table
+            d.table = cut_lineage(d.table)
+            d.lookup = d.table if same else cut_lineage(d.lookup)
+        self.__dict__.pop("fact", None)
+        return self
 
     def dim(self, name: str) -> DataFrame:
         return self.dimensions[name].table

@@ -42,3 +42,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="starload-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materialize ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` (a lost executor
+    re-reads the files instead of recomputing the plan), but the copy is
+    columnar: later reads prune columns and the planner knows its size, so
+    small results are broadcast without a hint.  Each call writes a new
+    folder, which the job never deletes while it may still be read.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,0 +1,57 @@
+from decimal import Decimal
+
+from starload.plans import analytics as A
+from starload.plans.star import LoanStar
+from tests.conftest import feed_frame
+from tests.fixtures import golden_records
+
+
+def star_of(spark):
+    return LoanStar(feed_frame(spark, golden_records()))
+
+
+def test_counts_and_dimensions(spark):
+    s = star_of(spark)
+    assert A.loan_count(s).first()[0] == 98
+    assert A.reject_count(s).first()[0] == 2
+    sizes = {n: s.dim(n).count() for n in ["dim_alumno", "dim_carrera", "dim_libro", "dim_sede", "dim_fecha"]}
+    assert sizes == {"dim_alumno": 20, "dim_carrera": 5, "dim_libro": 10, "dim_sede": 4, "dim_fecha": 28}
+
+
+def test_fines_by_program(spark):
+    got = [tuple(r) for r in A.fines_by_program(star_of(spark)).collect()]
+    assert got == [("DNAM", Decimal("1050.00")), ("IRD", Decimal("900.00")), ("IDGS", Decimal("750.00")),
+                   ("ITI", Decimal("560.00")), ("IGE", Decimal("450.00"))]
+
+
+def test_fines_by_category(spark):
+    got = [tuple(r) for r in A.fines_by_category(star_of(spark)).collect()]
+    assert got[:3] == [("Inteligencia artificial", Decimal("850.00")), ("Analitica", Decimal("710.00")),
+                       ("Bases de datos", Decimal("600.00"))]
+    assert sum(v for _, v in got) == Decimal("3710.00")
+
+
+def test_avg_days_by_branch(spark):
+    got = [tuple(r) for r in A.avg_days_by_branch(star_of(spark)).collect()]
+    assert got == [("Biblioteca Central", Decimal("6.2000")), ("Sala Sur", Decimal("6.0833")),
+                   ("Sala Norte", Decimal("4.8000")), ("Laboratorio Digital", Decimal("4.5833"))]
+
+
+def test_top_books(spark):
+    got = [tuple(r) for r in A.top_books_by_fines(star_of(spark)).collect()]
+    assert got == [("Fundamentos de IA", Decimal("850.00")), ("Estadistica Aplicada", Decimal("600.00")),
+                   ("Bases de Datos I", Decimal("500.00")), ("Linux para Todos", Decimal("400.00")),
+                   ("Analisis de Datos", Decimal("360.00"))]
+
+
+def test_loan_detail_order(spark):
+    rows = A.loan_detail(star_of(spark)).collect()
+    assert len(rows) == 98
+    assert [str(r.fecha) for r in rows[:4]] == ["2026-06-01"] * 4
+    assert str(rows[-1].fecha) == "2026-06-28" and rows[-1].total_multa == Decimal("30.00")
+    assert [r.fecha for r in rows] == sorted(r.fecha for r in rows)
+
+
+def test_loans_by_branch(spark):
+    got = [tuple(r) for r in A.loans_by_branch(star_of(spark)).collect()]
+    assert got == [("Biblioteca Central", 25), ("Sala Norte", 25), ("Laboratorio Digital", 24), ("Sala Sur", 24)]
