@@ -382,3 +382,51 @@ def calendar_bounds(df: DataFrame, column: str) -> tuple[dt.date | None, dt.date
     row = df.agg(F.min(column), F.max(column)).first()
     return row[0], row[1]
 
+
+
+# --- borrowing networks -----------------------------------------------------
+
+def _named_student_titles(star: LoanStar) -> DataFrame:
+    """Distinct (named student, title group) pairs of loaded loans."""
+    titles = book_groups(star, "libro")
+    return (star.fact.select("id_alumno", "id_libro")
+            .join(_students_named(star, False).select("id_alumno"), "id_alumno")
+            .join(titles, "id_libro")
+            .select("id_alumno", "id_libro_grupo", "libro_grupo").distinct())
+
+
+def book_co_borrowing(star: LoanStar, min_students: int = 2) -> DataFrame:
+    """Pairs of titles borrowed by the same named students, counted by shared students."""
+    from starload.operators.graph import cooccurrence
+
+    pairs = _named_student_titles(star)
+    counts = cooccurrence(pairs, "id_alumno", "id_libro_grupo").where(F.col("n") >= min_students)
+    names = pairs.select("id_libro_grupo", "libro_grupo").distinct()
+    na = names.select(F.col("id_libro_grupo").alias("item_a"), F.col("libro_grupo").alias("x"))
+    nb = names.select(F.col("id_libro_grupo").alias("item_b"), F.col("libro_grupo").alias("y"))
+    j = counts.join(na, "item_a").join(nb, "item_b")
+    return j.select(F.least("x", "y").alias("libro_a"), F.greatest("x", "y").alias("libro_b"),
+                    F.col("n").cast("bigint").alias("estudiantes"))
+
+
+def book_rank_co_borrow(star: LoanStar) -> DataFrame:
+    """Titles ranked by weighted PageRank over the co-borrowing graph."""
+    from starload.operators.graph import weighted_pagerank
+
+    edges = book_co_borrowing(star).select(F.col("libro_a").alias("src"), F.col("libro_b").alias("dst"),
+                                           F.col("estudiantes").cast("double").alias("w"))
+    scores = weighted_pagerank(edges)
+    ranked = rank_by(scores, [F.col("s").desc(), F.col("node")], "rango", "row_number")
+    return ranked.select(F.col("node").alias("libro"), F.col("s").alias("puntaje"), "rango")
+
+
+def student_book_components(star: LoanStar) -> DataFrame:
+    """Named students grouped into components linked through shared book members."""
+    from starload.operators.graph import connected_components
+
+    named = _students_named(star, False)
+    links = star.fact.select("id_alumno", "id_libro").join(named.select("id_alumno"), "id_alumno")
+    comps = connected_components(links, "id_alumno", "id_libro")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("tamano"))
+    return (comps.join(sizes, "component").join(named, F.col("node") == F.col("id_alumno"))
+            .select("id_alumno", "alumno", F.col("component").alias("componente"), "tamano"))

@@ -329,3 +329,61 @@ def incremental_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     from starload.plans.runs import incremental_dimension_merge as merge
 
     return merge(read_feed(spark, folder))
+
+
+# Raw CSV export lines
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.sources.tables import read_lines
+
+    return read_lines(spark, folder)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.sources.csv_lines import scan
+
+    return scan(_lines(spark, folder))
+
+
+def source_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.sources.csv_lines import records
+
+    return records(_lines(spark, folder)).drop("texto")
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.sources.csv_lines import header_report
+
+    return header_report(_lines(spark, folder))
+
+
+def loadable_value_check(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.exports import export_value_violations
+
+    return export_value_violations(_lines(spark, folder))
+
+
+def csv_export_errors(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.exports import export_errors
+
+    return export_errors(_lines(spark, folder))
+
+
+def csv_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.exports import file_loads
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "csv_file_load"))
+    return file_loads(_lines(spark, folder), wh)
+
+
+# Borrowing networks
+def book_co_borrowing(spark: SparkSession, folder: str) -> DataFrame:
+    return A.book_co_borrowing(_star(spark, folder))
+
+
+def book_rank_co_borrow(spark: SparkSession, folder: str) -> DataFrame:
+    return A.book_rank_co_borrow(_star(spark, folder))
+
+
+def student_book_components(spark: SparkSession, folder: str) -> DataFrame:
+    return A.student_book_components(_star(spark, folder))
