@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import analytics as A
 from starload.plans import feed_quality as Q
+from starload.plans import learning
 from starload.plans.star import LoanStar
 from starload.sources.tables import read_feed, read_log
 
@@ -387,3 +388,7 @@ def book_rank_co_borrow(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_book_components(spark: SparkSession, folder: str) -> DataFrame:
     return A.student_book_components(_star(spark, folder))
+
+
+def student_segments_kmeans(spark: SparkSession, folder: str, k: int = 5, seed: int = 7) -> DataFrame:
+    return learning.student_segments(_star(spark, folder), k=k, seed=seed)
