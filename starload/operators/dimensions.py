@@ -88,16 +88,12 @@ def date_dimension(rows: DataFrame, date_col: str = "fecha_prestamo",
                      keys=["fecha"])
 
 
-def build_dimensions(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], date_col: str | None,
-                     order: Sequence[str] = FEED_ORDER) -> dict[str, Dimension]:
-    """Build several dimensions from the same rows in one pass.
+def combined_members(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], date_col: str | None,
+                     order: Sequence[str] = FEED_ORDER) -> tuple[DataFrame, DataFrame]:
+    """Numbered members and the spelling lookup of every dimension, as two tables keyed by ``dim``.
 
-    ``specs`` maps a table name to (key column, natural key of one or two
-    text columns); ``date_col`` adds the date dimension ``dim_fecha``.  All
-    members travel through one spelling aggregation, one member grouping,
-    one numbering and one lookup join, keyed by the table name, so the plan
-    has a handful of shuffles however many dimensions are built.  Date
-    members pass as 'yyyy-MM-dd' text, which the collation leaves unchanged.
+    See :func:`build_dimensions`; writing these two tables once is enough to
+    cut the lineage of all the dimensions built from them.
     """
     order = list(order)
     entries = []
@@ -120,6 +116,12 @@ def build_dimensions(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], d
     lookup = (spellings.select("dim", "k1", "k2", fold("k1").alias("_f1"), fold("k2").alias("_f2"))
               .join(numbered.select("dim", "_f1", "_f2", "id"), ["dim", "_f1", "_f2"])
               .select("dim", "k1", "k2", "id"))
+    return numbered, lookup
+
+
+def split_dimensions(numbered: DataFrame, lookup: DataFrame, specs: dict[str, tuple[str, list[str]]],
+                     date_col: str | None) -> dict[str, Dimension]:
+    """Per-dimension tables and lookups from :func:`combined_members`."""
     out = {}
     for name, (id_col, keys) in specs.items():
         cols = [F.col("k1").alias(keys[0])] + ([F.col("k2").alias(keys[1])] if len(keys) > 1 else [])
@@ -134,3 +136,18 @@ def build_dimensions(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], d
         out["dim_fecha"] = Dimension(table=table, lookup=table.select("fecha", "id_fecha"),
                                      id_col="id_fecha", keys=["fecha"])
     return out
+
+
+def build_dimensions(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], date_col: str | None,
+                     order: Sequence[str] = FEED_ORDER) -> dict[str, Dimension]:
+    """Build several dimensions from the same rows in one pass.
+
+    ``specs`` maps a table name to (key column, natural key of one or two
+    text columns); ``date_col`` adds the date dimension ``dim_fecha``.  All
+    members travel through one spelling aggregation, one member grouping,
+    one numbering and one lookup join, keyed by the table name, so the plan
+    has a handful of shuffles however many dimensions are built.  Date
+    members pass as 'yyyy-MM-dd' text, which the collation leaves unchanged.
+    """
+    numbered, lookup = combined_members(rows, specs, date_col, order)
+    return split_dimensions(numbered, lookup, specs, date_col)

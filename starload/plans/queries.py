@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import analytics as A
 from starload.plans import feed_quality as Q
+from starload.plans import forecast
 from starload.plans import learning
 from starload.plans.star import LoanStar
 from starload.sources.tables import read_feed, read_log
@@ -392,3 +393,15 @@ def student_book_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def student_segments_kmeans(spark: SparkSession, folder: str, k: int = 5, seed: int = 7) -> DataFrame:
     return learning.student_segments(_star(spark, folder), k=k, seed=seed)
+
+
+def loan_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.score_held_out_loans(_star(spark, folder))
+
+
+def branch_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_branch_demand(_star(spark, folder))
+
+
+def book_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.recommend_titles(_star(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.cleaning import clean_feed
-from starload.operators.dimensions import Dimension, build_dimensions
+from starload.operators.dimensions import Dimension, build_dimensions, combined_members, split_dimensions
 from starload.operators.validation import classify
 from starload.schema import FEED_ORDER, MISSING_LABEL
 from starload.session import cut_lineage
@@ -71,11 +71,15 @@ class LoanStar:
         return self
 
     def materialize_dimensions(self) -> "LoanStar":
-        """Checkpoint the dimension tables and spelling lookups (small tables)."""
-        for d in self.dimensions.values():
-            same = d.lookup is d.table
-            d.table = cut_lineage(d.table)
-            d.lookup = d.table if same else cut_lineage(d.lookup)
+        """Write the members and spelling lookups of all dimensions once and read them back.
+
+        Both tables are partitioned by dimension name, so each dimension reads
+        only its own files, and the members are computed once for all of them.
+        """
+        numbered, lookup = combined_members(self.valid, TEXT_DIMENSIONS, "fecha_prestamo", self.order)
+        self.__dict__["dimensions"] = split_dimensions(
+            cut_lineage(numbered, partition_by=["dim"]), cut_lineage(lookup, partition_by=["dim"]),
+            TEXT_DIMENSIONS, "fecha_prestamo")
         self.__dict__.pop("fact", None)
         return self
 

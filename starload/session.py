@@ -44,7 +44,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def cut_lineage(df):
+def cut_lineage(df, partition_by: list[str] | None = None):
     """Materialize ``df`` as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` (a lost executor
@@ -57,5 +57,6 @@ def cut_lineage(df):
 
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)
