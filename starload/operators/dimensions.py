@@ -13,7 +13,7 @@ on plain strings, so no per-row collation lookup is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -89,11 +89,16 @@ def date_dimension(rows: DataFrame, date_col: str = "fecha_prestamo",
 
 
 def combined_members(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], date_col: str | None,
-                     order: Sequence[str] = FEED_ORDER) -> tuple[DataFrame, DataFrame]:
+                     order: Sequence[str] = FEED_ORDER,
+                     keep: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Numbered members and the spelling lookup of every dimension, as two tables keyed by ``dim``.
 
     See :func:`build_dimensions`; writing these two tables once is enough to
-    cut the lineage of all the dimensions built from them.
+    cut the lineage of all the dimensions built from them.  ``keep`` (for
+    example a function that writes a table and reads it back) is applied to
+    the distinct spellings and to the numbered members, so the members and
+    the lookup read the kept tables instead of aggregating and numbering the
+    feed a second time.
     """
     order = list(order)
     entries = []
@@ -106,6 +111,8 @@ def combined_members(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], d
     exploded = rows.select(*order, F.explode(F.array(*entries)).alias("e")).select(
         *order, "e.dim", "e.k1", "e.k2").where(F.col("k1").isNotNull() & F.col("k2").isNotNull())
     spellings = exploded.groupBy("dim", "k1", "k2").agg(F.min(F.struct(*order)).alias("_first"))
+    if keep is not None:
+        spellings = keep(spellings)
     folded = [F.col("dim"), fold("k1").alias("_f1"), fold("k2").alias("_f2")]
     members = (spellings.groupBy(*folded)
                .agg(F.min_by(F.struct("k1", "k2"), "_first").alias("_m"), F.min("_first").alias("_first")))
@@ -113,6 +120,8 @@ def combined_members(rows: DataFrame, specs: dict[str, tuple[str, list[str]]], d
                           *[F.col("_first")[o].alias(f"_o{i}") for i, o in enumerate(order)])
     prefix = ["dim"] + [f"_o{i}" for i in range(len(order) - 1)]
     numbered = dense_number(flat, prefix, f"_o{len(order) - 1}", "id", segment=["dim"])
+    if keep is not None:
+        numbered = keep(numbered)
     lookup = (spellings.select("dim", "k1", "k2", fold("k1").alias("_f1"), fold("k2").alias("_f2"))
               .join(numbered.select("dim", "_f1", "_f2", "id"), ["dim", "_f1", "_f2"])
               .select("dim", "k1", "k2", "id"))

@@ -13,12 +13,12 @@ from starload.plans import analytics as A
 from starload.plans import feed_quality as Q
 from starload.plans import forecast
 from starload.plans import learning
-from starload.plans.star import LoanStar
+from starload.plans.star import LoanStar, shared_star
 from starload.sources.tables import read_feed, read_log
 
 
 def _star(spark: SparkSession, folder: str, dimensions: bool = True) -> LoanStar:
-    return LoanStar(read_feed(spark, folder)).materialize(dimensions)
+    return shared_star(read_feed(spark, folder), dimensions)
 
 
 def _feed_view(spark: SparkSession, folder: str) -> LoanStar:

@@ -12,7 +12,7 @@ from starload.operators.cleaning import clean_feed
 from starload.operators.dimensions import Dimension, build_dimensions, combined_members, split_dimensions
 from starload.operators.validation import classify
 from starload.schema import FEED_ORDER, MISSING_LABEL
-from starload.session import cut_lineage
+from starload.session import cut_lineage, ensure_checkpoint_dir
 
 # Each text dimension: table name, key column, natural key.
 TEXT_DIMENSIONS = {
@@ -76,10 +76,11 @@ class LoanStar:
         Both tables are partitioned by dimension name, so each dimension reads
         only its own files, and the members are computed once for all of them.
         """
-        numbered, lookup = combined_members(self.valid, TEXT_DIMENSIONS, "fecha_prestamo", self.order)
+        numbered, lookup = combined_members(
+            self.valid, TEXT_DIMENSIONS, "fecha_prestamo", self.order,
+            keep=lambda df: cut_lineage(df, partition_by=["dim"]))
         self.__dict__["dimensions"] = split_dimensions(
-            cut_lineage(numbered, partition_by=["dim"]), cut_lineage(lookup, partition_by=["dim"]),
-            TEXT_DIMENSIONS, "fecha_prestamo")
+            numbered, cut_lineage(lookup, partition_by=["dim"]), TEXT_DIMENSIONS, "fecha_prestamo")
         self.__dict__.pop("fact", None)
         return self
 
@@ -107,3 +108,53 @@ def build_fact(valid: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
         "id_prestamo", "id_fecha", "id_alumno", "id_carrera", "id_libro", "id_sede",
         F.col("m_dias").alias("dias_prestamo"), F.col("m_multa").alias("multa_diaria"),
         F.col("m_total").alias("total_multa"))
+
+
+# Materialized stars of this application, by feed snapshot (see shared_star).
+_SHARED: dict[tuple, LoanStar] = {}
+
+
+def feed_snapshot(feed: DataFrame) -> tuple:
+    """Identity of the files behind ``feed``: path, length and modification time of each.
+
+    Only file metadata is read, on the driver; a file that is rewritten or
+    added gives a different snapshot.
+    """
+    spark = feed.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in sorted(feed.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(files)
+
+
+def shared_star(feed: DataFrame, dimensions: bool = True) -> LoanStar:
+    """The materialized star of ``feed``, built once per application and feed snapshot.
+
+    A warehouse is loaded once and then queried many times; likewise every
+    query of the same unchanged feed files in one application reads the
+    classified feed, dimensions and fact that the first query wrote under the
+    checkpoint folder, instead of cleaning, classifying and numbering the
+    feed again.  A feed that is not a plain scan of files, or whose files
+    changed, gets its own star.
+    """
+    spark = feed.sparkSession
+    try:
+        snapshot = feed_snapshot(feed)
+    except Exception:
+        snapshot = ()
+    if not snapshot:
+        return LoanStar(feed).materialize(dimensions)
+    key = (spark.sparkContext.applicationId, ensure_checkpoint_dir(spark),
+           feed.semanticHash(), snapshot)
+    star = _SHARED.get(key)
+    if star is None:
+        star = LoanStar(feed).materialize(dimensions=False)
+        _SHARED[key] = star
+    if dimensions and "fact" not in star.__dict__:
+        star.materialize_dimensions()
+        star.__dict__["fact"] = cut_lineage(star.fact)
+    return star
