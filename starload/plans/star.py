@@ -84,6 +84,13 @@ class LoanStar:
         self.__dict__.pop("fact", None)
         return self
 
+    def complete(self) -> "LoanStar":
+        """Write the dimensions and the fact once, if not yet written, and read them back."""
+        if "fact" not in self.__dict__:
+            self.materialize_dimensions()
+            self.__dict__["fact"] = cut_lineage(self.fact)
+        return self
+
     def dim(self, name: str) -> DataFrame:
         return self.dimensions[name].table
 
@@ -154,7 +161,4 @@ def shared_star(feed: DataFrame, dimensions: bool = True) -> LoanStar:
     if star is None:
         star = LoanStar(feed).materialize(dimensions=False)
         _SHARED[key] = star
-    if dimensions and "fact" not in star.__dict__:
-        star.materialize_dimensions()
-        star.__dict__["fact"] = cut_lineage(star.fact)
-    return star
+    return star.complete() if dimensions else star

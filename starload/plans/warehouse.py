@@ -26,7 +26,7 @@ from starload.operators.cleaning import missing_required_columns
 from starload.operators.constraints import loadable_violations
 from starload.operators.ordering import dense_number
 from starload.operators.validation import reject_payload
-from starload.plans.star import LoanStar, build_fact
+from starload.plans.star import LoanStar, shared_star
 from starload.session import cut_lineage
 from starload.schema import (ETL_LOG, FEED_ORDER, REPORT_TITLE, STATUS_OK, STATUS_WITH_ERRORS,
                              WAREHOUSE_TABLES)
@@ -171,14 +171,13 @@ def run_load(feed: DataFrame, warehouse: Warehouse, run_ts: dt.datetime = DEFAUL
     missing = missing_required_columns(feed)
     if missing:
         raise MissingColumnsError(f"feed lacks required columns {missing}")
-    star = LoanStar(feed).materialize(dimensions=False)
+    star = shared_star(feed, dimensions=False)
     check_loadable(star)
     summary = run_summary(star)
-    star.materialize_dimensions()
-    dims = star.dimensions
-    for name, d in dims.items():
+    star.complete()
+    for name, d in star.dimensions.items():
         warehouse.overwrite(name, d.table)
-    warehouse.overwrite("fact_prestamos", build_fact(star.valid, dims))
+    warehouse.overwrite("fact_prestamos", star.fact)
     rejects = cut_lineage(numbered_rejects(star, run_ts, source))
     warehouse.overwrite("etl_errores", rejects)
 
