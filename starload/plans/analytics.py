@@ -128,6 +128,68 @@ def fines_by_month_and_branch(star: LoanStar) -> DataFrame:
                     .alias("promedio_dias"))
 
 
+
+def _month_of_loan(star: LoanStar) -> DataFrame:
+    return star.dim("dim_fecha").select("id_fecha", F.trunc("fecha", "month").alias("mes"))
+
+
+def student_activity_by_program(star: LoanStar) -> DataFrame:
+    """Loans and distinct student members per degree programme and loan month.
+
+    Loans are first counted per (date, programme, student) on the map side,
+    so the distinct count groups at most one row per student and day.
+    """
+    per = (star.fact.groupBy("id_fecha", "id_carrera", "id_alumno").agg(F.count(F.lit(1)).alias("n"))
+           .join(_month_of_loan(star), "id_fecha"))
+    g = per.groupBy("id_carrera", "mes").agg(F.count_distinct("id_alumno").alias("estudiantes"),
+                                             F.sum("n").alias("prestamos"))
+    return g.join(star.dim("dim_carrera"), "id_carrera").select("carrera", "mes", "estudiantes", "prestamos")
+
+
+def title_turnover(star: LoanStar) -> DataFrame:
+    """Loans per title and month, placed on each title's own timeline.
+
+    Titles group book members by title alone (case and accents aside).
+    ``mes_indice`` counts months since the title's first loaned month,
+    ``meses_sin_prestamo`` the empty months before this one since the
+    previous loaned month, and ``meses_hasta_fin`` the months from this one
+    to the last month of the feed, so a title whose last row has a large
+    ``meses_hasta_fin`` has stopped circulating.  Windows run per title over
+    one row per loaned month, however many loans a title has.
+    """
+    per = (star.fact.groupBy("id_fecha", "id_libro").agg(F.count(F.lit(1)).alias("n"))
+           .join(_month_of_loan(star), "id_fecha")
+           .join(book_groups(star, "libro"), "id_libro")
+           .groupBy("id_libro_grupo", "libro_grupo", "mes").agg(F.sum("n").alias("prestamos")))
+    last = star.dim("dim_fecha").agg(F.max(F.trunc("fecha", "month"))).first()[0]
+    title = Window.partitionBy("id_libro_grupo")
+    return per.select(
+        F.col("libro_grupo").alias("libro"), "mes", "prestamos",
+        F.months_between("mes", F.min("mes").over(title)).cast("int").alias("mes_indice"),
+        F.coalesce(F.months_between("mes", F.lag("mes").over(title.orderBy("mes"))).cast("int") - 1,
+                   F.lit(0)).alias("meses_sin_prestamo"),
+        F.months_between(F.lit(last), "mes").cast("int").alias("meses_hasta_fin"))
+
+
+def branch_fine_collection_rate(star: LoanStar) -> DataFrame:
+    """Share of fined loans and mean fine of fined loans per branch and loan month.
+
+    A loan is fined when its total fine is above zero.  The mean is rounded
+    half away from zero to cents and is null for a month without fines.
+    """
+    fined = F.col("total_multa") > 0
+    per = (star.fact.groupBy("id_fecha", "id_sede")
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if(fined).alias("f"),
+                F.sum(F.when(fined, F.col("total_multa"))).alias("t"))
+           .join(_month_of_loan(star), "id_fecha"))
+    g = per.groupBy("id_sede", "mes").agg(F.sum("n").alias("prestamos"), F.sum("f").alias("multados"),
+                                          F.sum("t").alias("t"))
+    return g.join(star.dim("dim_sede"), "id_sede").select(
+        "sede", "mes", "prestamos", "multados",
+        (F.col("multados") / F.col("prestamos")).alias("tasa_multados"),
+        F.when(F.col("multados") > 0, rounded_mean(F.col("t"), F.col("multados"), 2, 2, "decimal(22,2)"))
+        .alias("multa_promedio"))
+
 def date_rollup_loans(star: LoanStar) -> DataFrame:
     """Loans and fines per day, month, year and in total (rollup of the loan date)."""
     per = (star.fact.groupBy("id_fecha").agg(F.count(F.lit(1)).alias("n"),

@@ -162,6 +162,18 @@ def fines_by_month_and_branch(spark: SparkSession, folder: str) -> DataFrame:
     return A.fines_by_month_and_branch(_star(spark, folder))
 
 
+
+def student_activity_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    return A.student_activity_by_program(_star(spark, folder))
+
+
+def title_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return A.title_turnover(_star(spark, folder))
+
+
+def branch_fine_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return A.branch_fine_collection_rate(_star(spark, folder))
+
 def date_rollup_loans(spark: SparkSession, folder: str) -> DataFrame:
     return A.date_rollup_loans(_star(spark, folder))
 
