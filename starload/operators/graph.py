@@ -2,8 +2,9 @@
 
 Co-occurrence is the matrix product AᵀA of the sparse entity-item incidence
 matrix A.  Rows are hash-partitioned by entity; each task multiplies its own
-slice of A in dense blocks with numpy and emits at most one partial count
-per item pair, which Spark sums with a partially aggregated grouping.  No
+slice of A with numpy (entities with few items pair them directly, the
+others in a dense block product) and emits at most one partial count per
+item pair, which Spark sums with a partially aggregated grouping.  No
 task ever lists the pairs of an entity, so an item shared by most entities
 costs no more than any other.  Item sets are assumed to be of moderate size
 (a fixed catalogue); larger sets are processed block pair by block pair.
@@ -23,6 +24,33 @@ from starload.session import cut_lineage
 
 BLOCK = 2048
 CHUNK = 4096
+# Entities holding at most this many items are counted pair by pair inside
+# the task; larger ones go through the dense block product.
+SMALL = 256
+
+
+def _small_entity_counts(codes: np.ndarray, items: np.ndarray, lo_a: int, hi_a: int,
+                         lo_b: int, hi_b: int) -> np.ndarray:
+    """Item-pair counts of entities holding few items, as a (block a) x (block b) array.
+
+    Each entity's items are paired with each other inside numpy (at most
+    SMALL squared pairs per entity) and counted with one ``bincount``; no
+    pair leaves the task.
+    """
+    order = np.argsort(codes, kind="stable")
+    codes, items = codes[order], items[order]
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    sizes = np.diff(np.r_[starts, len(codes)])
+    row_size = np.repeat(sizes, sizes)
+    row_start = np.repeat(starts, sizes)
+    left = np.repeat(np.arange(len(codes)), row_size)
+    offset = np.arange(len(left)) - np.repeat(np.cumsum(row_size) - row_size, row_size)
+    right = np.repeat(row_start, row_size) + offset
+    a, b = items[left], items[right]
+    keep = (a >= lo_a) & (a < hi_a) & (b >= lo_b) & (b < hi_b)
+    wa, wb = hi_a - lo_a, hi_b - lo_b
+    flat = (a[keep] - lo_a).astype(np.int64) * wb + (b[keep] - lo_b)
+    return np.bincount(flat, minlength=wa * wb).reshape(wa, wb).astype(np.int64)
 
 
 def _cooccurrence(n_items: int, lo_a: int, hi_a: int, lo_b: int, hi_b: int):
@@ -38,10 +66,19 @@ def _cooccurrence(n_items: int, lo_a: int, hi_a: int, lo_b: int, hi_b: int):
             if not frames:
                 return
             df = pd.concat(frames, ignore_index=True)
+            if df.empty:
+                return
             codes, _ = pd.factorize(df["e"])
-            m = np.zeros((int(codes.max()) + 1 if len(codes) else 0, n_items), dtype=np.float32)
-            m[codes, df["i"].to_numpy()] = 1.0
-            acc += (m[:, lo_a:hi_a].T @ m[:, lo_b:hi_b]).astype(np.int64)
+            items = df["i"].to_numpy()
+            sizes = np.bincount(codes)
+            light = sizes[codes] <= SMALL
+            if light.any():
+                acc += _small_entity_counts(codes[light], items[light], lo_a, hi_a, lo_b, hi_b)
+            if not light.all():
+                heavy_codes, _ = pd.factorize(codes[~light])
+                m = np.zeros((int(heavy_codes.max()) + 1, n_items), dtype=np.float32)
+                m[heavy_codes, items[~light]] = 1.0
+                acc += (m[:, lo_a:hi_a].T @ m[:, lo_b:hi_b]).astype(np.int64)
 
         for b in batches:
             if b.empty:
