@@ -72,3 +72,24 @@ def test_connected_components_match_union_find(spark):
         groups.setdefault(find(s), set()).add(s)
     want = {s: min(g) for g in groups.values() for s in g}
     assert got == want
+
+
+def test_cooccurrence_mixes_light_and_heavy_entities(spark):
+    """One entity above the direct-pairing limit, many light ones, repeated rows."""
+    from collections import Counter
+    from itertools import combinations
+
+    from starload.operators.graph import SMALL, cooccurrence
+
+    rows = [(0, i) for i in range(SMALL + 40)]
+    rows += [(e, (e * 7 + k) % 300) for e in range(1, 60) for k in range(e % 9)]
+    rows += rows[:25]
+    df = spark.createDataFrame(rows, "e long, i long")
+    got = {(r.item_a, r.item_b): r.n for r in cooccurrence(df, "e", "i").collect()}
+    held = {}
+    for e, i in set(rows):
+        held.setdefault(e, set()).add(i)
+    want = Counter()
+    for items in held.values():
+        want.update(combinations(sorted(items), 2))
+    assert got == dict(want)
