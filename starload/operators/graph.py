@@ -169,22 +169,54 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     return ranks
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 1000) -> DataFrame:
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node id in its component.
+
+    Alternates two steps that rewire edges towards smaller neighbours until
+    every edge points straight at its component's smallest node: first each
+    node ties its larger neighbours to the smallest node it sees, then each
+    node ties itself and its smaller neighbours to the smallest of those.
+    The number of rounds grows with the logarithm of the component size, not
+    with the length of its chains, and there is no limit on rounds.  Minima are
+    partially aggregated and joined back, so a node with very many edges is
+    never gathered in one task.  Returns (node, component), without nodes that
+    have no edge to another node.
+    """
+    def stars(e: DataFrame) -> DataFrame:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .where("u != v").distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        return moved.unionByName(least.withColumnRenamed("m", "v")).distinct()
+
+    def state(e: DataFrame):
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    current = cut_lineage(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                          .where("u != v").distinct())
+    before = state(current)
+    while before[0]:
+        current = cut_lineage(stars(current))
+        after = state(current)
+        if after == before:
+            break
+        before = after
+    roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label each ``left`` node of a bipartite graph with the smallest ``left`` id in its component.
 
-    Labels flow left -> right -> left as minima (partially aggregated
-    groupings) until no left label changes.  Returns (node, component).
+    Every right node ties its left nodes to the smallest of them, which keeps
+    components intact, and ``edge_components`` resolves the ties.  Returns
+    (node, component).
     """
     links = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = cut_lineage(links.select("l").distinct().withColumn("c", F.col("l")))
-    for _ in range(max_iter):
-        right_min = links.join(labels, "l").groupBy("r").agg(F.min("c").alias("rc"))
-        via = links.join(right_min, "r").groupBy("l").agg(F.min("rc").alias("nc"))
-        new = cut_lineage(labels.join(via, "l", "left").select(
-            "l", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c"),
-            (F.col("nc") < F.col("c")).alias("_moved")))
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels.select(F.col("l").alias("node"), F.col("c").alias("component"))
+    first = links.groupBy("r").agg(F.min("l").alias("m"))
+    tied = edge_components(links.join(first, "r").where("l != m"), "l", "m")
+    nodes = links.select(F.col("l").alias("node")).distinct()
+    return nodes.join(tied, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

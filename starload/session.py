@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,12 +52,11 @@ def cut_lineage(df, partition_by: list[str] | None = None):
     re-reads the files instead of recomputing the plan), but the copy is
     columnar: later reads prune columns and the planner knows its size, so
     small results are broadcast without a hint.  Each call writes a new
-    folder, which the job never deletes while it may still be read.
+    folder, which the job never deletes while it may still be read.  The copy
+    is read back with the schema of ``df``, so a frame without rows works too.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

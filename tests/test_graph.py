@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from starload.operators.graph import connected_components, cooccurrence, weighted_pagerank
+from starload.operators.graph import connected_components, cooccurrence, edge_components, weighted_pagerank
 
 
 def incidence(n_entities=300, n_items=40, seed=3):
@@ -93,3 +93,22 @@ def test_cooccurrence_mixes_light_and_heavy_entities(spark):
     for items in held.values():
         want.update(combinations(sorted(items), 2))
     assert got == dict(want)
+
+
+def test_components_of_a_chain_of_two_thousand_links(spark):
+    n = 2000
+    chain = spark.range(n).selectExpr("id as s", "concat('t', id) as b").union(
+        spark.range(n).selectExpr("id + 1 as s", "concat('t', id) as b"))
+    out = connected_components(chain, "s", "b")
+    assert out.count() == n + 1
+    assert [r[0] for r in out.select("component").distinct().collect()] == [0]
+
+
+def test_edge_components_keep_separate_groups_apart(spark):
+    edges = spark.createDataFrame([(5, 3), (3, 9), (2, 8), (8, 2), (4, 4)], "x bigint, y bigint")
+    got = {r.node: r.component for r in edge_components(edges, "x", "y").collect()}
+    assert got == {3: 3, 5: 3, 9: 3, 2: 2, 8: 2}
+
+
+def test_edge_components_of_no_edges(spark):
+    assert edge_components(spark.createDataFrame([], "x bigint, y bigint"), "x", "y").count() == 0
