@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.llm.bpe import encode_decode
+from starload.llm.licenses import license_notices
 from starload.llm.near_dedup import near_duplicates
 
 
@@ -14,3 +19,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of five-word shingles have a similarity of at least 0.85."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in documents, for deciding which texts may be used."""
+    return license_notices(_table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of documents, with digests of their ids and of the decoded text."""
+    coded = encode_decode(_table(spark, folder, "documents").select("doc_id", "text"),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
