@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,6 @@ PARAGRAPHS = {
         " General Public License as published by the Free Software Foundation, either version 3 of the License,"
         " or (at your option) any later version."],
 }
-# Frequent words, useless for telling whether a text can hold a notice.
-FREQUENT = {"a", "and", "any", "as", "by", "in", "is", "it", "of", "or", "that", "the", "this", "to", "with", "you"}
 PARTS = [r"\n\s*\n", r"\n", r"(?<=[.!?;:])\s+"]
 
 
@@ -75,22 +74,27 @@ def template_bigrams() -> list[tuple[str, list[str]]]:
     return out
 
 
-def needed_words(templates: list[tuple[str, list[str]]], threshold: float) -> list[str]:
-    """Words of which every passage near a template has at least one.
+def telling_bigrams(templates: list[tuple[str, list[str]]], threshold: float) -> list[str]:
+    """Bigrams of which every passage near a template has at least one.
 
     A passage that reaches the threshold shares at least threshold / (2 - threshold)
-    of the template's bigrams, so it suffices to cover more than the rest of them.
+    of the template's bigrams, so it cannot avoid all of a choice that is larger than
+    the rest.  The longest bigrams are chosen, as they are rare in other texts.
     """
-    chosen: list[str] = []
+    chosen: set[str] = set()
     for _, bigrams in templates:
         shared = math.ceil(len(bigrams) * threshold / (2 - threshold) - 1e-9)
-        left = [set(b.split()) for b in bigrams if not set(b.split()) & set(chosen)]
-        while len(left) >= shared:
-            words = sorted({w for b in left for w in b} - FREQUENT, key=lambda w: (w.isdigit(), w))
-            best = max(words, key=lambda w: (not w.isdigit()) * 1000 + sum(w in b for b in left))
-            chosen.append(best)
-            left = [b for b in left if best not in b]
-    return chosen
+        chosen.update(sorted(bigrams, key=lambda b: (-len(b), b))[:len(bigrams) - shared + 1])
+    return sorted(chosen)
+
+
+def _pattern(bigrams: list[str]) -> str:
+    """A pattern that finds any of the bigrams, whatever stands between their words."""
+    seconds = defaultdict(list)
+    for first, second in map(str.split, bigrams):
+        seconds[first].append(second)
+    options = [first + r"[^\p{L}\p{N}]+(?:" + "|".join(found) + ")" for first, found in sorted(seconds.items())]
+    return r"(?i)\b(?:" + "|".join(options) + r")\b"
 
 
 def _bigrams(words: Column) -> Column:
@@ -112,23 +116,26 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     largest = max(len(b) for _, b in templates)
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, bigrams)).alias("bigrams"))
                       for name, bigrams in templates])
-    hint = r"(?i)\b(?:" + "|".join(needed_words(templates, threshold)) + r")\b"
+    hint = _pattern(telling_bigrams(templates, threshold))
     text = F.col("text")
     passages = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.rlike(hint))
                 .select("id", F.explode(F.array_distinct(F.concat(
                     F.array(text), *[F.split(text, part) for part in PARTS]))).alias("passage"))
                 .where(F.col("passage").rlike(hint)))
-    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
+    # Each explode of at most one value keeps the planner from repeating its expression in later ones.
     # Repeated bigrams shrink a set, but no notice repeats most of its own.
-    sized = (passages.withColumn("words", words).where(F.size("words").between(2, math.floor(2 * largest / ratio)))
-             .withColumn("own", _bigrams(F.col("words"))))
+    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
+    sized = passages.select("id", "passage", F.explode(F.filter(F.array(words), lambda w: F.size(w).between(
+        2, math.floor(2 * largest / ratio)))).alias("words"))
+    sets = sized.select("id", "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("own"))
     size = F.size("own")
     near = F.filter(known, lambda t: (F.size(t.bigrams) >= size * ratio) & (size >= F.size(t.bigrams) * ratio))
     scored = F.transform(near, lambda t: F.struct(
         (2 * F.size(F.array_intersect("own", t.bigrams)) / (size + F.size(t.bigrams))).alias("dice"),
         t.license.alias("license")))
     # Each passage speaks for its nearest template only.
-    best = sized.select("id", "passage", F.array_max(scored).alias("best")).where(F.col("best.dice") >= threshold)
+    best = sets.select("id", "passage", F.explode(F.filter(
+        F.array(F.array_max(scored)), lambda b: b.dice >= threshold)).alias("best"))
     return (best.groupBy("id", F.col("best.license").alias("license"))
             .agg(F.max("best.dice").alias("dice"),
                  F.min_by("passage", F.struct(-F.col("best.dice"), "passage")).alias("passage"))

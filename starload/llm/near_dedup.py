@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.words import binary_column, distinct_per_text, mix, shingle_hashes, word_chunks
@@ -34,6 +35,8 @@ BLOCK = 256
 CELLS = 1024
 SIGNATURE = "id bigint, n bigint, low bigint, high bigint, bands array<bigint>"
 EDGE = "a bigint, b bigint"
+# Bits of the filter that spares most texts the shuffle to their family: 2 MB, whatever the input.
+FILTER_BITS = 1 << 24
 
 
 def _min_max(shingles: np.ndarray, starts: np.ndarray, functions: int) -> np.ndarray:
@@ -75,16 +78,33 @@ def _signatures(shingle: int, bands: int, rows: int):
     return run
 
 
-def _shingle_sets(shingle: int):
-    """Replace each row's text by its sorted distinct shingle hashes."""
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit for each possible slot of an id, set where an id of ``ids`` falls."""
+    parts = (ids.select(_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    width = 4096
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for r in parts:
+        bits[(r.part - 1) * width:r.part * width] = np.frombuffer(bytes(r.bits), dtype=np.uint8)
+    return bits
+
+
+def _shingle_sets(shingle: int, wanted: Broadcast):
+    """(id, sorted distinct shingle hashes) of the rows whose slot is set in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
         for batch in batches:
+            slot = batch.column(2).to_numpy(zero_copy_only=False) - 1
+            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7)) & 1 > 0))
             for first, words in word_chunks(batch.column(1)):
                 values, bounds = distinct_per_text(*shingle_hashes(words, shingle))
-                part = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), binary_column(values, bounds), *part.columns[2:]],
-                    names=["id", "shingles", *batch.schema.names[2:]])
+                    [batch.column(0).slice(first, len(bounds) - 1), binary_column(values, bounds)],
+                    names=["id", "shingles"])
     return run
 
 
@@ -204,9 +224,9 @@ def _linked_heads(texts: DataFrame, heads: DataFrame, percent: int, shingle: int
         F.col("node").alias("id"), F.col("component").alias("family"))
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    sets = texts.join(placed, "id").select("id", "text", "family", "blocks", "block").mapInArrow(
-        _shingle_sets(shingle), "id bigint, shingles binary, family bigint, blocks int, block int")
-    tasks = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    wanted = texts.sparkSession.sparkContext.broadcast(_id_filter(families))
+    sets = texts.select("id", "text", _slot()).mapInArrow(_shingle_sets(shingle, wanted), "id bigint, shingles binary")
+    tasks = (sets.join(placed, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "id", "shingles"))
     links = (tasks.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")

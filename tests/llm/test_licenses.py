@@ -1,4 +1,4 @@
-from starload.llm.licenses import license_notices, needed_words, template_bigrams
+from starload.llm.licenses import license_notices, telling_bigrams, template_bigrams
 
 DOCUMENTS = {
     1: "Some prose here.\nThis work is licensed under the GNU General Public License, version 3.",
@@ -28,10 +28,9 @@ def test_notices_are_found(spark):
     assert license_notices(df.unionByName(df)).count() == len(got)
 
 
-def test_every_near_passage_has_a_needed_word():
-    """Sharing enough bigrams for the threshold is impossible without one of the words."""
+def test_every_near_passage_has_a_telling_bigram():
+    """The bigrams that are left never suffice for the threshold."""
     templates = template_bigrams()
-    needed = set(needed_words(templates, 0.8))
+    telling = set(telling_bigrams(templates, 0.8))
     for _, bigrams in templates:
-        free = {b for b in bigrams if not needed & set(b.split())}
-        assert dice(free, set(bigrams)) < 0.8
+        assert dice(set(bigrams) - telling, set(bigrams)) < 0.8
