@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.bpe import encode_decode
+from starload.llm.decontaminate import benchmark_leaks
+from starload.llm.fingerprints import edited_fingerprints
 from starload.llm.language import identify_language, train_on
 from starload.llm.licenses import license_notices
+from starload.llm.main_text import main_text
 from starload.llm.near_dedup import near_duplicates
 
 
@@ -43,3 +46,19 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_on(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts, footers and comments."""
+    return main_text(_table(spark, folder, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", "n_chars")
+
+
+def half_edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of documents and of half-replaced versions, to see how likeness follows edits."""
+    return edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items and would spoil an evaluation."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
