@@ -78,13 +78,13 @@ def _signatures(shingle: int, bands: int, rows: int):
     return run
 
 
-def _slot() -> Column:
+def filter_slot() -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
+def id_filter(ids: DataFrame) -> np.ndarray:
     """One bit for each possible slot of an id, set where an id of ``ids`` falls."""
-    parts = (ids.select(_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    parts = (ids.select(filter_slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     width = 4096
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
@@ -224,8 +224,8 @@ def _linked_heads(texts: DataFrame, heads: DataFrame, percent: int, shingle: int
         F.col("node").alias("id"), F.col("component").alias("family"))
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    wanted = texts.sparkSession.sparkContext.broadcast(_id_filter(families))
-    sets = texts.select("id", "text", _slot()).mapInArrow(_shingle_sets(shingle, wanted), "id bigint, shingles binary")
+    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(families))
+    sets = texts.select("id", "text", filter_slot()).mapInArrow(_shingle_sets(shingle, wanted), "id bigint, shingles binary")
     tasks = (sets.join(placed, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "id", "shingles"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.bpe import encode_decode
@@ -14,6 +14,10 @@ from starload.llm.language import identify_language, train_on
 from starload.llm.licenses import license_notices
 from starload.llm.main_text import main_text
 from starload.llm.near_dedup import near_duplicates
+from starload.llm.pitman_yor import language_model_scores
+from starload.llm.repeated_passages import repeated_passages
+from starload.llm.toxicity import score_toxicity
+from starload.llm.toxicity import train_on as train_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,10 +43,34 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _remainder(divisor: int) -> Column:
+    """Remainder that decides which documents are held out from learning."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train_toxicity(docs.where(_remainder(5) != 0), _table(spark, folder, "labels"))
+    return score_toxicity(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def word_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by a word model learned from four fifths of them."""
+    scores = language_model_scores(_table(spark, folder, "documents"), _remainder(5) != 1)
+    return scores.withColumn("held_out", _remainder(5) == 1)
+
+
+def passages_in_earlier_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    held_out = _remainder(4) == 2
     model = train_on(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
