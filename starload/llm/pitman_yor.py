@@ -26,12 +26,11 @@ from starload.llm.words import mix, word_chunks
 from starload.session import cut_lineage
 
 CONTEXTS = 4096
-LEARNED = np.uint16(1 << 15)
 END = np.uint64(0x5851F42D4C957F2D)
 STRENGTH = 1.0
 # A word with more than this share of all tokens is spread over tasks.
 FREQUENT = 1 / 1024
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 TYPES = (np.uint64, np.uint16, np.int64)
 # Keys of totals that belong to no context; frequent words follow them.
 TOKENS, WORDS, TABLES, ONCE, TWICE, SERVED_ONCE, SERVED_TWICE = range(2 * CONTEXTS, 2 * CONTEXTS + 7)
@@ -70,7 +69,7 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Word hash, context (with the flag of texts to learn from) and text id of runs of tokens."""
+    """Word hash, context (its lowest bit marks texts to learn from) and text id of runs of tokens."""
     for batch in batches:
         ids, learned = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint16)
         for first, words in word_chunks(batch.column(1)):
@@ -78,7 +77,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             sizes = np.diff(words.bounds) + 1
             before = np.r_[END, hashes[:-1]]
             text = np.repeat(np.arange(first, first + len(sizes)), sizes)
-            yield hashes, (mix(before) % np.uint64(CONTEXTS)).astype(np.uint16) | learned[text] * LEARNED, ids[text]
+            yield hashes, (mix(before) % np.uint64(CONTEXTS)).astype(np.uint16) << np.uint16(1) | learned[text], ids[text]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +96,7 @@ def _dealt(frequent: np.ndarray, parts: int):
 
         def flush() -> pa.RecordBatch:
             words, contexts, ids = (np.concatenate([h[c] for h in held]) if held else np.zeros(0, TYPES[c]) for c in range(3))
-            key = words ^ np.where(np.isin(words, frequent), mix((contexts & ~LEARNED).astype(np.uint64) + np.uint64(1)), np.uint64(0))
+            key = words ^ np.where(np.isin(words, frequent), mix((contexts >> 1).astype(np.uint64) + np.uint64(1)), np.uint64(0))
             part = (mix(key) % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((ids, contexts, words, part))
             words, contexts, ids, part = words[order], contexts[order], ids[order], part[order]
@@ -158,14 +157,14 @@ class _Part:
 
     def __init__(self, words: np.ndarray, contexts: np.ndarray, totals: Totals, seed: int):
         self.totals, self.rng = totals, np.random.default_rng(seed)
-        plain = contexts & ~LEARNED
+        plain = contexts >> 1
         new_word = np.r_[True, words[1:] != words[:-1]] if len(words) else np.zeros(0, bool)
-        self.word = np.cumsum(new_word) - 1
+        new_pair = new_word.copy()
+        new_pair[1:] |= plain[1:] != plain[:-1]
         distinct = words[new_word]
-        # Tokens to learn from and others of a pair do not lie together.
-        keys, self.pair = np.unique(self.word * CONTEXTS + plain, return_inverse=True)
-        self.pair_word, self.pair_context = keys // CONTEXTS, keys % CONTEXTS
-        self.customers = np.bincount(self.pair, contexts >= LEARNED, len(keys)).astype(np.int64)
+        self.pair = np.cumsum(new_pair, dtype=np.int32) - np.int32(1)
+        self.pair_word, self.pair_context = np.cumsum(new_word[new_pair]) - 1, plain[new_pair].astype(np.int64)
+        self.customers = np.bincount(self.pair, contexts & 1, len(self.pair_word)).astype(np.int64)
         self.count = np.bincount(self.pair_word, self.customers, len(distinct))
         place = np.minimum(np.searchsorted(totals.frequent, distinct), max(0, len(totals.frequent) - 1))
         self.spread = totals.frequent[place] == distinct if len(totals.frequent) else np.zeros(len(distinct), bool)
@@ -242,20 +241,22 @@ def _scored(totals: Totals, samples: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, contexts, ids = _unpack(packed.as_py())
-                part = _Part(words, contexts, totals, seed + number)
+                *tokens, ids = _unpack(packed.as_py())
+                part = _Part(*tokens, totals, seed + number)
+                tokens.clear()
                 mean = np.zeros(len(part.pair_word))
                 part.sweep()
                 for _ in range(samples):
                     part.sweep()
                     mean += part.predictive() / samples
                 base = np.log10((part.count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
-                distinct, text = np.unique(ids, return_inverse=True)
-                size = len(distinct)
+                distinct = np.unique(ids)
+                text, size = np.searchsorted(distinct, ids).astype(np.int32), len(distinct)
+                base, known = base[part.pair_word], part.count[part.pair_word] > 0
                 yield pa.RecordBatch.from_arrays([
                     pa.array(distinct), pa.array(np.bincount(text, minlength=size)),
-                    pa.array(np.bincount(text, part.count[part.word] > 0, size).astype(np.int64)),
-                    pa.array(np.bincount(text, base[part.word], size)),
+                    pa.array(np.bincount(text, known[part.pair], size).astype(np.int64)),
+                    pa.array(np.bincount(text, base[part.pair], size)),
                     pa.array(np.bincount(text, np.log10(mean)[part.pair], size))],
                     names=["id", "n_tokens", "n_known", "base_score", "score"])
     return run
