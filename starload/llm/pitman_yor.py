@@ -30,7 +30,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 STRENGTH = 1.0
 # A word with more than this share of all tokens is spread over tasks.
 FREQUENT = 1 / 1024
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 TYPES = (np.uint64, np.uint16, np.int64)
 # Keys of totals that belong to no context; frequent words follow them.
 TOKENS, WORDS, TABLES, ONCE, TWICE, SERVED_ONCE, SERVED_TWICE = range(2 * CONTEXTS, 2 * CONTEXTS + 7)
@@ -241,9 +241,9 @@ def _scored(totals: Totals, samples: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                *tokens, ids = _unpack(packed.as_py())
-                part = _Part(*tokens, totals, seed + number)
-                tokens.clear()
+                words, contexts, ids = _unpack(packed.as_py())
+                part = _Part(words, contexts, totals, seed + number)
+                del words, contexts
                 mean = np.zeros(len(part.pair_word))
                 part.sweep()
                 for _ in range(samples):
@@ -280,7 +280,8 @@ def language_model_scores(docs: DataFrame, learn, id_col: str = "doc_id", text_c
     total = counted.where("word = 0").first()
     many = counted.where((F.col("word") != 0) & (F.col("n") > FREQUENT * (total.n if total else 0))).collect()
     frequent = np.sort(np.array([r.word for r in many], dtype=np.int64).view(np.uint64))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A part is held whole while its customers are seated, so parts are smaller than usual partitions.
+    parts = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     tokens = cut_lineage(texts.mapInArrow(_dealt(frequent, parts), "part int, tokens binary").repartition(parts, "part")
                          .sortWithinPartitions("part").mapInArrow(_gathered, "part int, tokens binary"))
     none = np.zeros(len(frequent))
