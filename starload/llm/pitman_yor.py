@@ -31,7 +31,10 @@ STRENGTH = 1.0
 # A word with more than this share of all tokens is spread over tasks.
 FREQUENT = 1 / 1024
 BLOCK_TOKENS = 1_500_000
-TYPES = (np.uint64, np.uint16, np.int64)
+TOKEN = (np.uint64, np.uint16, np.int64)
+# Per text: id, tokens, known tokens, base score and score.
+SUMS = (np.int64, np.uint32, np.uint32, np.float64, np.float32)
+HELD_SUMS = 2_000_000
 # Keys of totals that belong to no context; frequent words follow them.
 TOKENS, WORDS, TABLES, ONCE, TWICE, SERVED_ONCE, SERVED_TWICE = range(2 * CONTEXTS, 2 * CONTEXTS + 7)
 FREQUENT_FROM = 2 * CONTEXTS + 7
@@ -52,18 +55,23 @@ class Totals(NamedTuple):
     parent_discount: float
 
 
-def _pack(columns: tuple[np.ndarray, ...]) -> bytes:
-    """Columns as differences of neighbours, byte plane by byte plane, compressed."""
-    planes = [np.diff(c.astype(t), prepend=t(0)).view(np.uint8).reshape(-1, t().itemsize).T for c, t in zip(columns, TYPES)]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(p.tobytes() for p in planes))
+def _pack(columns: tuple[np.ndarray, ...], types: tuple) -> bytes:
+    """Columns byte plane by byte plane, compressed; whole numbers as differences of neighbours."""
+    planes = []
+    for column, t in zip(columns, types):
+        column = column.astype(t)
+        column = column if t in (np.float64, np.float32) else np.diff(column, prepend=t(0))
+        planes.append(column.view(np.uint8).reshape(-1, t().itemsize).T.tobytes())
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
 
 
-def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
+def _unpack(packed: bytes, types: tuple) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype=np.uint8)
-    size, at, out = len(data) // sum(t().itemsize for t in TYPES), 0, []
-    for t in TYPES:
+    size, at, out = len(data) // sum(t().itemsize for t in types), 0, []
+    for t in types:
         end = at + size * t().itemsize
-        out.append(np.cumsum(np.ascontiguousarray(data[at:end].reshape(-1, size).T).view(t)[:, 0], dtype=t))
+        column = np.ascontiguousarray(data[at:end].reshape(-1, size).T).view(t)[:, 0]
+        out.append(column if t in (np.float64, np.float32) else np.cumsum(column, dtype=t))
         at = end
     return tuple(out)
 
@@ -95,14 +103,14 @@ def _dealt(frequent: np.ndarray, parts: int):
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            words, contexts, ids = (np.concatenate([h[c] for h in held]) if held else np.zeros(0, TYPES[c]) for c in range(3))
+            words, contexts, ids = (np.concatenate([h[c] for h in held]) if held else np.zeros(0, TOKEN[c]) for c in range(3))
             key = words ^ np.where(np.isin(words, frequent), mix((contexts >> 1).astype(np.uint64) + np.uint64(1)), np.uint64(0))
             part = (mix(key) % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((ids, contexts, words, part))
             words, contexts, ids, part = words[order], contexts[order], ids[order], part[order]
             cuts = np.searchsorted(part, np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            blocks = [_pack((words[a:b], contexts[a:b], ids[a:b])) for a, b in zip(cuts[used], cuts[used + 1])]
+            blocks = [_pack((words[a:b], contexts[a:b], ids[a:b]), TOKEN) for a, b in zip(cuts[used], cuts[used + 1])]
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(blocks, pa.binary())], names=["part", "tokens"])
 
@@ -119,9 +127,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, blocks = None, []
 
     def close() -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*map(_unpack, blocks))]
+        columns = [np.concatenate(c) for c in zip(*(_unpack(b, TOKEN) for b in blocks))]
         order = np.lexsort((columns[2], columns[1], columns[0]))
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_pack(tuple(c[order] for c in columns))], pa.binary())],
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_pack(tuple(c[order] for c in columns), TOKEN)], pa.binary())],
                                           names=["part", "tokens"])
 
     for batch in batches:
@@ -201,7 +209,7 @@ def _summed(totals: Totals, sweeps: int, seed: int):
         sums = np.zeros(FREQUENT_FROM + 2 * len(totals.frequent))
         for batch in batches:
             for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, contexts, _ = _unpack(packed.as_py())
+                words, contexts, _ = _unpack(packed.as_py(), TOKEN)
                 part = _Part(words, contexts, totals, seed + number)
                 for _ in range(sweeps):
                     part.sweep()
@@ -236,12 +244,29 @@ def _update(parts: DataFrame, totals: Totals, sweeps: int, seed: int) -> Totals:
                   discount(sums[SERVED_ONCE], sums[SERVED_TWICE]))
 
 
-def _scored(totals: Totals, samples: int, seed: int):
-    """Sums over each text's tokens in a part."""
+def _added(sums: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sums of the same texts added up."""
+    ids, *values = (np.concatenate(c) for c in zip(*sums))
+    distinct, text = np.unique(ids, return_inverse=True)
+    return distinct, *(np.bincount(text, v, len(distinct)) for v in values)
+
+
+def _scored(totals: Totals, samples: int, seed: int, parts: int):
+    """Sums over each text's tokens in the parts of a task, packed by the part that adds them up."""
+    def dealt(sums: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = _added(sums)
+        to = (mix(columns[0].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(to, kind="stable")
+        cuts = np.searchsorted(to[order], np.arange(parts + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(
+            [_pack(tuple(c[order[cuts[k]:cuts[k + 1]]] for c in columns), SUMS) for k in used], pa.binary())], names=["part", "sums"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, contexts, ids = _unpack(packed.as_py())
+                words, contexts, ids = _unpack(packed.as_py(), TOKEN)
                 part = _Part(words, contexts, totals, seed + number)
                 del words, contexts
                 mean = np.zeros(len(part.pair_word))
@@ -249,19 +274,40 @@ def _scored(totals: Totals, samples: int, seed: int):
                 for _ in range(samples):
                     part.sweep()
                     mean += part.predictive() / samples
-                base = np.log10((part.count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
+                base = np.log10((part.count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))[part.pair_word]
+                known = part.count[part.pair_word] > 0
                 distinct = np.unique(ids)
                 text, size = np.searchsorted(distinct, ids).astype(np.int32), len(distinct)
-                base, known = base[part.pair_word], part.count[part.pair_word] > 0
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(distinct), pa.array(np.bincount(text, minlength=size)),
-                    pa.array(np.bincount(text, known[part.pair], size).astype(np.int64)),
-                    pa.array(np.bincount(text, base[part.pair], size)),
-                    pa.array(np.bincount(text, np.log10(mean)[part.pair], size))],
-                    names=["id", "n_tokens", "n_known", "base_score", "score"])
+                held.append((distinct, np.bincount(text, minlength=size), np.bincount(text, known[part.pair], size),
+                             np.bincount(text, base[part.pair], size), np.bincount(text, np.log10(mean)[part.pair], size)))
+                if sum(len(h[0]) for h in held) > HELD_SUMS:
+                    yield dealt(held)
+                    held = []
+        if held:
+            yield dealt(held)
     return run
 
 
+def _totalled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text from all sums of a part."""
+    names = ["id", "n_tokens", "n_known", "base_score", "score"]
+    part, held = None, []
+
+    def close() -> pa.RecordBatch:
+        ids, tokens, known, base, score = _added(held)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, tokens.astype(np.int64), known.astype(np.int64), base, score)], names=names)
+
+    for batch in batches:
+        for own, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if own != part and held:
+                yield close()
+                held = []
+            part = own
+            held.append(_unpack(packed.as_py(), SUMS))
+    if held:
+        yield close()
+
+
 def language_model_scores(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", rounds: int = 3,
                           samples: int = 4, seed: int = 11) -> DataFrame:
     """Score every text by a model learned from the rows for which the condition ``learn`` holds.
@@ -289,7 +335,8 @@ def language_model_scores(docs: DataFrame, learn, id_col: str = "doc_id", text_c
     for k in range(rounds):
         # The first round only counts, with one table for every word of a context.
         totals = _update(tokens, totals, min(k, 1) * 2, seed + k * 1_000_003)
-    sums = tokens.mapInArrow(_scored(totals, samples, seed), "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return (sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    sums = tokens.mapInArrow(_scored(totals, samples, seed, parts), "part int, sums binary")
+    return (sums.repartition(parts, "part").sortWithinPartitions("part")
+            .mapInArrow(_totalled, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(totals.tokens)).cast("bigint").alias("train_tokens"),
                     "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
