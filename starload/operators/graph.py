@@ -130,7 +130,7 @@ def cooccurrence(incidence: DataFrame, entity: str, item: str) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      check_every: int = 5, max_iter: int = 10000) -> DataFrame:
+                      check_every: int = 5) -> DataFrame:
     """Scores s solving s = (1-d)/N + d * sum_j s_j * w_ij / W_j over undirected weighted edges.
 
     ``edges`` has (src, dst, w) once per unordered pair.  Nodes are the ends
@@ -153,19 +153,16 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         return contrib.select(F.col("dst").alias("node"),
                               (F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")).alias("s"))
 
-    done = 0
-    while done < max_iter:
+    change = tol
+    while change >= tol:
         current = ranks
         for _ in range(check_every - 1):
             current = step(current)
         before = cut_lineage(current)
         after = cut_lineage(step(before))
-        done += check_every
         change = (after.join(before.withColumnRenamed("s", "_old"), "node")
-                  .agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0])
+                  .agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]) or 0.0
         ranks = after
-        if change is not None and change < tol:
-            break
     return ranks
 
 

@@ -34,9 +34,9 @@ def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
     """Add ``duplicado`` and the position of the first row with the same id.
 
     The first position per id is a grouped minimum, partially aggregated
-    before the shuffle, and is joined back on the id.  A hot id (such as a
-    placeholder id) therefore never gathers its rows in one window task, and
-    adaptive execution splits its join partition.  Null ids are never
+    before the shuffle.  Only ids that repeat are joined back, a table small
+    enough to be broadcast unless much of the feed repeats, so a hot id (such
+    as a placeholder id) never gathers its rows in one task.  Null ids are never
     duplicates.  ``primer_*`` columns name the first row for every row.
     With ``within`` (for example the file name) ids only repeat inside the
     same value of those columns, as when each file is loaded by its own run.
@@ -45,7 +45,8 @@ def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
     keys = list(within) + [key]
     pos = F.struct(*order)
     firsts = (clean.where(F.col(key).isNotNull())
-              .groupBy(*keys).agg(F.min(pos).alias("_first")))
+              .groupBy(*keys).agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .where("_n > 1").drop("_n"))
     joined = clean.join(firsts, keys, "left")
     first = F.coalesce(F.col("_first"), pos)
     out = joined.withColumn("duplicado", F.coalesce(pos > F.col("_first"), F.lit(False)))

@@ -254,16 +254,20 @@ def daily_loans_gap_fill(star: LoanStar) -> DataFrame:
 
 
 def distinct_students_per_branch(star: LoanStar, approximate: bool = False) -> DataFrame:
-    """Distinct student members and loans per branch and loan month."""
-    per = (star.fact.groupBy("id_fecha", "id_sede", "id_alumno").agg(F.count(F.lit(1)).alias("n"))
-           .join(star.dim("dim_fecha").select("id_fecha", F.trunc("fecha", "month").alias("mes")),
-                 "id_fecha"))
+    """Distinct student members and loans per branch and loan month.
+
+    The approximate count keeps one sketch of bounded size per branch and month.
+    """
+    months = star.dim("dim_fecha").select("id_fecha", F.trunc("fecha", "month").alias("mes"))
+    loans = star.fact.select("id_fecha", "id_sede", "id_alumno").join(months, "id_fecha")
     if approximate:
-        students = F.approx_count_distinct("id_alumno", 0.01).cast("double").alias("estudiantes_aprox")
+        name = "estudiantes_aprox"
+        g = loans.groupBy("id_sede", "mes").agg(
+            F.approx_count_distinct("id_alumno", 0.01).cast("double").alias(name), F.count(F.lit(1)).alias("prestamos"))
     else:
-        students = F.count_distinct("id_alumno").alias("estudiantes")
-    g = per.groupBy("id_sede", "mes").agg(students, F.sum("n").alias("prestamos"))
-    name = "estudiantes_aprox" if approximate else "estudiantes"
+        name = "estudiantes"
+        g = (loans.groupBy("id_sede", "mes", "id_alumno").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("id_sede", "mes").agg(F.count(F.lit(1)).alias(name), F.sum("n").alias("prestamos")))
     return g.join(star.dim("dim_sede"), "id_sede").select("sede", "mes", name, "prestamos")
 
 

@@ -27,11 +27,12 @@ def _days(start, end):
     return F.explode(F.sequence(start, end, F.expr("interval 1 day")))
 
 
-def forecast_branch_demand(star: LoanStar, horizon: int = 28, weeks: int = 8,
+def forecast_branch_demand(star: LoanStar, horizon: int = 28, weeks: int | None = None,
                            until: dt.date | None = None) -> DataFrame:
     """Forecast loans per branch for ``horizon`` days after ``until`` (default: the last loan date).
 
-    Only history up to ``until`` is used, so passing an earlier date gives a
+    The forecast for a weekday is its mean over the whole history, or over the last ``weeks``
+    where given.  Only history up to ``until`` is used, so passing an earlier date gives a
     back-test against the days that follow it.
     """
     daily = daily_branch_loans(star)
@@ -42,7 +43,7 @@ def forecast_branch_demand(star: LoanStar, horizon: int = 28, weeks: int = 8,
     if end is None:
         return star.fact.sparkSession.createDataFrame([], "sede string, fecha date, prevision double")
     end_lit = F.lit(end)
-    start = F.lit(max(span["first"], end - dt.timedelta(days=weeks * 7 - 1)))
+    start = F.lit(span["first"] if weeks is None else max(span["first"], end - dt.timedelta(days=weeks * 7 - 1)))
     branches = star.dim("dim_sede").select("id_sede", "sede")
     grid = branches.select("id_sede", _days(start, end_lit).alias("fecha"))
     recent = daily.where(F.col("fecha") >= start)

@@ -105,7 +105,7 @@ class RunSummary:
             "filas_leidas bigint, filas_cargadas bigint, filas_rechazadas bigint, estado string")
 
 
-def numbered_rejects(star: LoanStar, run_ts: dt.datetime, source: str) -> DataFrame:
+def numbered_rejects(star: LoanStar, run_ts: dt.datetime) -> DataFrame:
     """This run's rejects numbered 1..n in feed order, as the rejects table stores them."""
     rejects = star.rejects.select(
         *FEED_ORDER, F.col("id_prestamo").alias("id_registro"),
@@ -113,7 +113,7 @@ def numbered_rejects(star: LoanStar, run_ts: dt.datetime, source: str) -> DataFr
     numbered = dense_number(rejects, FEED_ORDER[:-1], FEED_ORDER[-1], "id_error")
     return numbered.select(
         "id_error", F.lit(run_ts).cast("timestamp_ntz").alias("fecha_error"),
-        F.lit(source).alias("archivo_origen"), "fila_csv", "id_registro", "descripcion_error",
+        "archivo_origen", "fila_csv", "id_registro", "descripcion_error",
         "datos_originales")
 
 
@@ -178,7 +178,7 @@ def run_load(feed: DataFrame, warehouse: Warehouse, run_ts: dt.datetime = DEFAUL
     for name, d in star.dimensions.items():
         warehouse.overwrite(name, d.table)
     warehouse.overwrite("fact_prestamos", star.fact)
-    rejects = cut_lineage(numbered_rejects(star, run_ts, source))
+    rejects = cut_lineage(numbered_rejects(star, run_ts))
     warehouse.overwrite("etl_errores", rejects)
 
     if not warehouse.exists("etl_log") and history is not None:

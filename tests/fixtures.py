@@ -1,7 +1,5 @@
 """Small feeds built by the tests.  All names and values are made up for the tests."""
 
-import datetime as dt
-
 # Edge feed: padded and case/accent variants, a quoted comma, missing and
 # unparseable numbers, a fractional day, a fraction whose product is not
 # exact in binary, a negative amount and a late, earlier date.
@@ -19,29 +17,14 @@ EDGE = [
     ("9", "2026-01-02", "Student C", "P2", "Book B", "Cat X", "-2", "5", "South", "-10"),
 ]
 
-PROGRAMS = ["IDGS", "IRD", "IGE", "ITI", "DNAM"]
-BRANCHES = ["Biblioteca Central", "Sala Norte", "Sala Sur", "Laboratorio Digital"]
-BOOKS = [
-    ("Python Basico", "Programacion", 3), ("Bases de Datos I", "Bases de datos", 5),
-    ("Mineria de Datos", "Analitica", 7), ("Redes de Computadoras", "Redes", 2),
-    ("Ingenieria de Software", "Software", 4), ("Estadistica Aplicada", "Matematicas", 6),
-    ("Linux para Todos", "Sistemas", 8), ("SQL Practico", "Bases de datos", 1),
-    ("Analisis de Datos", "Analitica", 9), ("Fundamentos de IA", "Inteligencia artificial", 10),
+# Six loans to load, then one with a wrong total and one whose id is taken.
+SAMPLE = [
+    ("71", "2026-03-02", "Ada Fern", "LAW", "Tides", "Science", "3", "2.50", "Harbour", "7.50"),
+    ("72", "2026-03-02", "Bo Lind", "ART", "Tides", "Science", "4", "0", "Hill", "0"),
+    ("73", "2026-03-03", "Ada Fern", "LAW", "Maps", "Travel", "10", "1", "Harbour", "10"),
+    ("74", "2026-03-05", "Cy Moss", "LAW", "Masks", "Theatre", "2", "6", "Harbour", "12"),
+    ("75", "2026-03-05", "Bo Lind", "ART", "Maps", "Travel", "5", "3", "Harbour", "15"),
+    ("76", "2026-03-09", "Di Rook", "MED", "Bones", "Science", "8", "1.25", "Hill", "10"),
+    ("77", "2026-03-09", "Ev Sand", "MED", "Bones", "Science", "2", "2", "Hill", "5"),
+    ("72", "2026-03-10", "Di Rook", "MED", "Tides", "Science", "1", "1", "Harbour", "1"),
 ]
-
-
-def golden_records():
-    """98 valid loans in a repeating pattern, then a wrong total and a duplicate id."""
-    out = []
-    start = dt.date(2026, 6, 1)
-    for i in range(98):
-        libro, categoria, dias = BOOKS[i % 10]
-        rate = 5 * (i % 4)
-        out.append((str(5001 + i), (start + dt.timedelta(days=i % 28)).isoformat(),
-                    f"Student {i % 20 + 1:02d}", PROGRAMS[i % 5], libro, categoria, str(dias),
-                    str(rate), BRANCHES[i % 4], str(dias * rate)))
-    out.append(("5099", "2026-06-15", "Student 21", "IDGS", "Python Basico", "Programacion",
-                "7", "10", "Biblioteca Central", "40"))
-    out.append(("5002", "2026-06-16", "Student 22", "IRD", "SQL Practico", "Bases de datos",
-                "4", "5", "Sala Norte", "20"))
-    return out
