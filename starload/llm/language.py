@@ -45,7 +45,7 @@ def _subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     data[space] = 32
     # A space on both sides of each text marks its outer word boundaries.
     at = np.arange(len(data)) + 2 * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) + 1
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + 2)
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets) + 2)
     padded = np.full(len(text), 32, dtype=np.uint32)
     padded[at] = data
     gap = padded == 32
