@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starload.functions import fold
 from starload.functions.numeric import rounded_mean
 from starload.operators.ordering import rank_by
+from starload.operators.validation import total_is_wrong
 from starload.plans.star import LoanStar
 
 SUM2 = "decimal(20,2)"
@@ -146,6 +147,39 @@ def student_activity_by_program(star: LoanStar) -> DataFrame:
     return g.join(star.dim("dim_carrera"), "id_carrera").select("carrera", "mes", "estudiantes", "prestamos")
 
 
+def category_demand_by_program(star: LoanStar) -> DataFrame:
+    """Share of each programme's loans per book category and half-year, for acquisitions.
+
+    Loans without an id or a date do not count.  Categories that differ only in case or accents
+    are one.
+    """
+    terms = star.dim("dim_fecha").where(F.col("fecha").isNotNull()).select(
+        "id_fecha", F.year("fecha").alias("anio"), F.when(F.month("fecha") <= 6, 1).otherwise(2).alias("semestre"))
+    groups = book_groups(star, "categoria").select("id_libro", "id_categoria_grupo", F.col("categoria_grupo").alias("categoria"))
+    per = (star.fact.where(F.col("id_prestamo").isNotNull()).groupBy("id_fecha", "id_carrera", "id_libro")
+           .agg(F.count(F.lit(1)).alias("n")).join(terms, "id_fecha").join(groups, "id_libro")
+           .groupBy("id_carrera", "anio", "semestre", "id_categoria_grupo", "categoria").agg(F.sum("n").alias("prestamos")))
+    whole = per.groupBy("id_carrera", "anio", "semestre").agg(F.sum("prestamos").alias("prestamos_carrera"))
+    return (per.join(whole, ["id_carrera", "anio", "semestre"]).join(star.dim("dim_carrera"), "id_carrera")
+            .select("carrera", "anio", "semestre", "categoria", "prestamos", "prestamos_carrera",
+                    (100 * F.col("prestamos") / F.col("prestamos_carrera")).alias("pct_prestamos")))
+
+
+def lost_loans(star: LoanStar) -> DataFrame:
+    """Loans that are not stored although the feed has a row for them whose total is right.
+
+    This happens when the first row of an id has a wrong total, so that later rows count as
+    duplicates.  Lists the first row, the first right one and the number of right ones.
+    """
+    place, right = F.struct("archivo_origen", "fila_csv"), ~total_is_wrong()
+    per = (star.classified.where(F.col("id_prestamo").isNotNull()).groupBy(F.col("id_prestamo").cast("bigint").alias("id_prestamo"))
+           .agg(F.min(place).alias("first"), F.min(F.when(right, place)).alias("good"),
+                F.count_if(right).alias("filas_correctas"), F.max("valido").alias("stored")))
+    return per.where("not stored and filas_correctas > 0").select(
+        "id_prestamo", F.col("first.archivo_origen").alias("primer_archivo"), F.col("first.fila_csv").alias("primera_fila_csv"),
+        F.col("good.archivo_origen").alias("archivo_correcto"), F.col("good.fila_csv").alias("fila_correcta"), "filas_correctas")
+
+
 def title_turnover(star: LoanStar) -> DataFrame:
     """Loans per title and month, placed on each title's own timeline.
 

@@ -167,6 +167,14 @@ def student_activity_by_program(spark: SparkSession, folder: str) -> DataFrame:
     return A.student_activity_by_program(_star(spark, folder))
 
 
+def category_demand_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    return A.category_demand_by_program(_star(spark, folder))
+
+
+def lost_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return A.lost_loans(_star(spark, folder))
+
+
 def title_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return A.title_turnover(_star(spark, folder))
 

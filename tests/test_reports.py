@@ -43,3 +43,17 @@ def test_loan_detail_is_oldest_first(star):
     found = A.loan_detail(star).collect()
     assert [str(r.fecha) for r in found] == ["2026-03-02", "2026-03-02", "2026-03-03", "2026-03-05", "2026-03-05", "2026-03-09"]
     assert found[-1].total_multa == Decimal("10.00")
+
+
+def test_category_demand(star):
+    got = {(r.carrera, r.categoria): (r.anio, r.semestre, r.prestamos, r.prestamos_carrera, round(r.pct_prestamos, 2))
+           for r in A.category_demand_by_program(star).collect()}
+    assert got == {("LAW", "Science"): (2026, 1, 1, 3, 33.33), ("LAW", "Travel"): (2026, 1, 1, 3, 33.33),
+                   ("LAW", "Theatre"): (2026, 1, 1, 3, 33.33), ("ART", "Science"): (2026, 1, 1, 2, 50.0),
+                   ("ART", "Travel"): (2026, 1, 1, 2, 50.0), ("MED", "Science"): (2026, 1, 1, 1, 100.0)}
+
+
+def test_lost_loans(spark):
+    wrong, right = ("9", "2026-03-09", "E", "M", "B", "S", "2", "2", "H", "5"), ("9", "2026-03-09", "E", "M", "B", "S", "2", "2", "H", "4")
+    feed = feed_frame(spark, [*SAMPLE, wrong, right, right])
+    assert rows(A.lost_loans(LoanStar(feed))) == [(9, "feed.csv", 10, "feed.csv", 11, 2)]
