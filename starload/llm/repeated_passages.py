@@ -6,8 +6,8 @@
    documents gives one match per document and seed, not one per pair.
 3. Matches of two documents are chained in order; longer gaps cost more, and a Fenwick tree
    over the places in the other document finds each match's best predecessor.
-4. Chains are aligned word by word from their first match to both sides, over small edits,
-   for as long as that pays.
+4. Chains are aligned word by word from their first match to both sides, and every part of
+   the alignment that is long and similar enough is a passage.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ GAP_COST = 0.25
 LONGEST_GAP = 48
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
-EDIT, AGREE = 32, 4
+# After words that differ, so many equal ones are looked for among the next EDIT.
+EDIT, AGREE = LONGEST_GAP + 8, 3
 CHAIN = "id bigint, start int, finish int, other bigint, other_start int, other_finish int"
 
 
@@ -171,24 +172,54 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*keys, "offset", "words"])
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Words of both sides, from their start on, that align best, and how many of them are equal."""
-    i = j = same = score = 0
-    best = (0, 0, 0, 0)
-    while score > best[0] - EDIT and (n := min(len(a) - i, len(b) - j)) > 0:
+def _equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs of words of both sides as (place in a, place in b, words), aligned from their start on."""
+    i = j = 0
+    runs = []
+    while (n := min(len(a) - i, len(b) - j)) > 0:
         differ = a[i:i + n] != b[j:j + n]
         run = int(differ.argmax())
         run = run if differ[run] else n
-        i, j, same, score = i + run, j + run, same + run, score + run
-        best = max(best, (score, i, j, same))
+        if run:
+            runs.append((i, j, run))
+        i, j = i + run, j + run
         p, q = (np.lib.stride_tricks.sliding_window_view(s, AGREE) if len(s) >= AGREE else np.zeros((0, AGREE), np.uint32)
                 for s in (a[i:i + EDIT], b[j:j + EDIT]))
         di, dj = np.nonzero((p[:, None] == q[None]).all(axis=2))
         if not len(di):
             break
         k = int(np.argmin(np.maximum(di, dj) * EDIT + np.minimum(di, dj)))
-        i, j, score = i + int(di[k]), j + int(dj[k]), score - int(max(di[k], dj[k]))
-    return best[1:]
+        within = min(int(di[k]), int(dj[k]))
+        runs += [(i + t, j + t, 1) for t in np.flatnonzero(a[i:i + within] == b[j:j + within]).tolist()]
+        i, j = i + int(di[k]), j + int(dj[k])
+    return runs
+
+
+def similar_parts(runs: list[tuple[int, int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int, int]]:
+    """Parts of an alignment that are long and similar enough, as (place in a, words, place in b, words, equal words).
+
+    The part with most equal words over different ones comes first, then those on both sides of it.
+    """
+    parts, waiting = [], [np.array(runs, dtype=np.int64).reshape(-1, 3)]
+    while waiting:
+        x, y, n = waiting.pop().T
+        same = np.r_[0, np.cumsum(n)]
+        best = (-1, 0, 0)
+        for first in range(len(n)):
+            if same[-1] - same[first] < similarity * least:
+                break
+            equal, own, longer = same[first + 1:] - same[first], (x + n)[first:] - x[first], (y + n)[first:] - y[first]
+            longer = np.maximum(own, longer)
+            score = np.where((own >= least) & (equal >= similarity * longer), 2 * equal - longer, -1)
+            last = int(score.argmax())
+            best = max(best, (int(score[last]), -first, first + last))
+        if best[0] >= 0:
+            first, last = -best[1], best[2]
+            parts.append((int(x[first]), int(x[last] + n[last] - x[first]), int(y[first]), int(y[last] + n[last] - y[first]),
+                          int(same[last + 1] - same[first])))
+            rows = np.stack([x, y, n], axis=1)
+            waiting += [rows[:first], rows[last + 1:]]
+    return parts
 
 
 def _aligned(least: int, similarity: float):
@@ -205,11 +236,12 @@ def _aligned(least: int, similarity: float):
                     left = own
                     continue
                 (p, a), (q, b) = left, own
-                right = _extend(a[p:], b[q:])
-                back = _extend(a[:p][::-1], b[:q][::-1])
-                n, m, same = (r + s for r, s in zip(right, back))
-                if n >= least and same >= similarity * max(n, m):
-                    rows.append((key, start - back[0], n, other, other_start - back[1], m, same / max(n, m)))
+                back = [(p - i - n, q - j - n, n) for i, j, n in reversed(_equal_runs(a[:p][::-1], b[:q][::-1]))]
+                runs = back + [(p + i, q + j, n) for i, j, n in _equal_runs(a[p:], b[q:])]
+                if back and sum(back[-1][::2]) == p and sum(back[-1][1:]) == q:
+                    runs[len(back) - 1:len(back) + 1] = [(*back[-1][:2], back[-1][2] + runs[len(back)][2])]
+                rows += [(key, start - p + i, n, other, other_start - q + j, m, same / max(n, m))
+                         for i, n, j, m, same in similar_parts(runs, least, similarity)]
             yield _table(rows, schema)
     return run
 

@@ -61,3 +61,14 @@ def test_best_chain_equals_all_predecessors():
         last = int(np.argmax(scores))
         found = chains(x, y)
         assert scores[last] == SEED or max(scores[b] for _, b in found) >= scores[last] - 1e-9
+
+
+def test_an_equal_passage_beside_a_changed_part(spark):
+    rnd = random.Random(5)
+    rows, want = [], set()
+    for gap in (24, 34, 60):
+        start, end = prose(rnd, 30), prose(rnd, 60)
+        rows += [(gap + k, " ".join(prose(rnd, 80) + start + prose(rnd, gap + k) + end + prose(rnd, 80))) for k in (0, 1)]
+        want.add((gap + 1, 111 + gap, 60, gap, 110 + gap, 60, 1.0))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert set(map(tuple, found.collect())) == want
