@@ -1,11 +1,12 @@
 """Passages that documents share, word for word or nearly so, found by collinear chaining.
 
-1. Every run of eight words has a hash, and the smallest of each sixteen in a row are a
-   document's seeds, so two documents that share 23 words in a row share a seed.
+1. A run of five words is a seed if the smallest of its word hashes is its first or last.
+   That depends on nothing outside the run, so an edit spoils only the seeds it touches, and
+   two documents that share eight words in a row share a seed.
 2. Each seed is matched with the first document that has it, so a passage in many
    documents gives one match per document and seed, not one per pair.
-3. Matches of two documents are chained in order; longer gaps cost more, and a Fenwick tree
-   over the places in the other document finds each match's best predecessor.
+3. Matches of two documents are chained in order; longer gaps cost more, and each match
+   follows the best one among those a bounded gap before it.
 4. Chains are aligned word by word from their first match to both sides, and every part of
    the alignment that is long and similar enough is a passage.
 """
@@ -24,8 +25,8 @@ from starload.llm.near_dedup import filter_slot, id_filter
 from starload.llm.words import shingle_hashes, word_chunks
 from starload.session import cut_lineage
 
-SEED, SPREAD = 8, 16
-GAP_COST = 0.25
+SEED = 5
+GAP_COST = 0.1
 LONGEST_GAP = 48
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
@@ -34,21 +35,16 @@ EDIT, AGREE = LONGEST_GAP + 8, 3
 CHAIN = "id bigint, start int, finish int, other bigint, other_start int, other_finish int"
 
 
-def _sliding(values: np.ndarray, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over SPREAD values from each place on."""
-    for step in (1, 2, 4, 8):
-        values = np.r_[pick(values[:-step], values[step:]), values[-step:]] if len(values) > step else values
-    return values
-
-
 def _seeds(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, words in word_chunks(batch.column(1)):
                 runs, bounds = shingle_hashes(words, SEED)
-                lowest = _sliding(runs, np.minimum)
-                chosen = _sliding(lowest[::-1], np.maximum)[::-1] == runs
+                first_word = np.arange(len(runs)) + np.repeat(words.bounds[:-1] - bounds[:-1], np.diff(bounds))
+                padded = np.r_[words.hashes, np.zeros(SEED, dtype=np.uint64)]
+                inner = np.minimum.reduce([padded[first_word + k] for k in range(1, SEED - 1)])
+                chosen = np.minimum(padded[first_word], padded[first_word + SEED - 1]) <= inner
                 chosen[1:] &= runs[1:] != runs[:-1]
                 chosen &= np.repeat(np.diff(words.bounds) >= least, np.diff(bounds))
                 places = np.flatnonzero(chosen)
@@ -66,35 +62,20 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     """
     if len(x) > 1 and np.ptp(y - x) == 0 and np.diff(x).max() <= LONGEST_GAP and np.diff(x).min() > 0:
         return [(0, len(x) - 1)]
-    ranks = (np.unique(y, return_inverse=True)[1] + 1).tolist()
-    size = max(ranks, default=0)
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (size + 1)
-    xs, ys = x.tolist(), y.tolist()
-    scores, before = [0.0] * len(xs), [-1] * len(xs)
-    waiting: list[int] = []
-    for k, place in enumerate(xs):
-        # Matches at the same place of the document cannot follow each other.
-        while waiting and xs[waiting[0]] < place:
-            i = waiting.pop(0)
-            entry, at = (scores[i] + GAP_COST * (xs[i] + ys[i]), i), ranks[i]
-            while at <= size:
-                if entry > tree[at]:
-                    tree[at] = entry
-                at += at & -at
-        best, at = (-1e18, -1), ranks[k] - 1
-        while at:
-            if tree[at] > best:
-                best = tree[at]
-            at -= at & -at
-        gain, i = best[0] - GAP_COST * (place + ys[k]), best[1]
-        if gain > 0 and max(place - xs[i], ys[k] - ys[i]) <= LONGEST_GAP:
-            scores[k], before[k] = SEED + gain, i
-        else:
-            scores[k] = SEED
-        waiting.append(k)
-    used = [False] * len(xs)
+    scores, before = np.full(len(x), float(SEED)), [-1] * len(x)
+    near = 0
+    for k in range(1, len(x)):
+        while x[k] - x[near] > LONGEST_GAP:
+            near += 1
+        if near < k:
+            dx, dy = x[k] - x[near:k], y[k] - y[near:k]
+            gains = np.where((dx > 0) & (dy > 0) & (dy <= LONGEST_GAP), scores[near:k] - GAP_COST * (dx + dy), 0)
+            i = int(gains.argmax())
+            if gains[i] > 0:
+                scores[k], before[k] = SEED + gains[i], near + i
+    used = [False] * len(x)
     found = []
-    for last in sorted(range(len(xs)), key=lambda k: -scores[k]):
+    for last in np.argsort(-scores, kind="stable").tolist():
         first = k = last
         while k >= 0 and not used[k]:
             used[k] = True

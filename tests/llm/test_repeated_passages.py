@@ -72,3 +72,21 @@ def test_an_equal_passage_beside_a_changed_part(spark):
         want.add((gap + 1, 111 + gap, 60, gap, 110 + gap, 60, 1.0))
     found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert set(map(tuple, found.collect())) == want
+
+
+def test_passages_with_scattered_edits(spark):
+    rnd = random.Random(8)
+    rows, pairs = [], 0
+    for n, edits in [(60, 6), (60, 9), (60, 11), (100, 15), (100, 19)]:
+        for _ in range(40):
+            own = prose(rnd, n)
+            other = list(own)
+            # The ends stay equal, so that the whole passage counts.
+            for at in rnd.sample(range(3, n - 3), edits):
+                other[at] = f"edit{at}"
+            rows += [(2 * pairs + k, " ".join(prose(rnd, 70) + part + prose(rnd, 70))) for k, part in enumerate((own, other))]
+            pairs += 1
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.doc_id == r.other_id + 1 and r.similarity >= 0.8 for r in found)
+    per_kind = [len({r.doc_id for r in found if r.doc_id // 80 == k}) for k in range(5)]
+    assert min(per_kind) >= 38, per_kind
