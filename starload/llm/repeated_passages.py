@@ -4,7 +4,9 @@
    That depends on nothing outside the run, so an edit spoils only the seeds it touches, and
    two documents that share eight words in a row share a seed.
 2. Each seed is matched with the first document that has it, so a passage in many
-   documents gives one match per document and seed, not one per pair.
+   documents gives one match per document and seed, not one per pair.  Where seeds next to
+   each other lead to different documents, runs of them are matched with the first document
+   that has the whole run, up to almost the length of the shortest passage.
 3. Matches of two documents are chained in order; longer gaps cost more, and each match
    follows the best one among those a bounded gap before it.
 4. Chains are aligned word by word from their first match to both sides, and every part of
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.near_dedup import filter_slot, id_filter
-from starload.llm.words import shingle_hashes, word_chunks
+from starload.llm.words import BASE, BASE_INVERSE, mix, shingle_hashes, word_chunks
 from starload.session import cut_lineage
 
 SEED = 5
 GAP_COST = 0.1
 LONGEST_GAP = 48
+# Seeds in a run, and the widest gap between them, which an edit may leave.
+RUNS, RUN_GAP = (2, 4, 8), 16
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
 # After words that differ, so many equal ones are looked for among the next EDIT.
@@ -110,6 +114,46 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.n
         yield tuple(np.concatenate([k[c] for k in kept]) for c in range(len(kept[0])))
 
 
+def _mixed_runs(least: int):
+    """Runs of a document's shared seeds whose first documents, or the places in them, do not go together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, x, seeds, others, y in _groups(batches, 1):
+            x, once = np.unique(x, return_index=True)
+            seeds, others, shift = seeds[once].view(np.uint64), others[once], y[once] - x
+            mixed = np.r_[0, np.cumsum((others[1:] != others[:-1]) | (shift[1:] != shift[:-1]))]
+            if not mixed[-1]:
+                continue
+            apart = np.r_[0, np.cumsum(np.diff(x) > RUN_GAP)]
+            up, down = (np.cumprod(np.full(len(x), base, dtype=np.uint64), dtype=np.uint64) for base in (BASE, BASE_INVERSE))
+            sums = np.r_[np.uint64(0), np.cumsum(seeds * up, dtype=np.uint64)]
+            starts = np.arange(len(x))
+            # A passage's outer seeds are at most three words from its ends.
+            whole = np.searchsorted(x, x + (least - SEED - 3), side="right") - 1
+            for last in (*(starts + n - 1 for n in RUNS), whole):
+                first = starts[last < len(x)]
+                last = last[first]
+                chosen = (last > first) & (mixed[last] > mixed[first]) & (apart[last] == apart[first])
+                first, last = first[chosen], last[chosen]
+                keys = mix((sums[last + 1] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(first), ids[0])), pa.array(x[first]),
+                     pa.array(x[last] - x[first])], names=["run", "id", "place", "span"])
+    return run
+
+
+def _run_matches(shared: DataFrame, least: int) -> DataFrame:
+    """Matches with the first document that has a whole run of seeds."""
+    runs = (shared.select("id", "place", "seed", "other", "other_place").repartition("id").sortWithinPartitions("id", "place")
+            .mapInArrow(_mixed_runs(least), "run bigint, id bigint, place int, span int"))
+    first = (runs.groupBy("run").agg(F.min(F.struct("id", "place", "span")).alias("first"), F.max("id").alias("last"))
+             .where("first.id < last").select("run", "first"))
+    # Runs of equal width have matches all along, so that the chain does not break.
+    steps = F.expr("if(span = first.span, transform(sequence(0, span, 4), d -> struct(d as own, d as theirs)),"
+                   " array(struct(0 as own, 0 as theirs), struct(span as own, first.span as theirs)))")
+    return (runs.join(first, "run").where("id > first.id").withColumn("step", F.explode(steps))
+            .selectExpr("id", "first.id as other", "place + step.own as place", "first.place + step.theirs as other_place"))
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * len(schema), schema)],
                                       schema=schema)
@@ -119,6 +163,8 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(c.split()[0], pa.int64() if "bigint" in c else pa.int32()) for c in CHAIN.split(", ")])
     rows = []
     for ids, others, x, y in _groups(batches, 2):
+        new = np.r_[True, (np.diff(x) != 0) | (np.diff(y) != 0)]
+        x, y = x[new], y[new]
         rows += [(ids[0], x[a], x[b] + SEED, others[0], y[a], y[b] + SEED) for a, b in chains(x, y)]
         if len(rows) > 10_000:
             yield _table(rows, schema)
@@ -218,9 +264,10 @@ def _aligned(least: int, similarity: float):
                     continue
                 (p, a), (q, b) = left, own
                 back = [(p - i - n, q - j - n, n) for i, j, n in reversed(_equal_runs(a[:p][::-1], b[:q][::-1]))]
-                runs = back + [(p + i, q + j, n) for i, j, n in _equal_runs(a[p:], b[q:])]
-                if back and sum(back[-1][::2]) == p and sum(back[-1][1:]) == q:
-                    runs[len(back) - 1:len(back) + 1] = [(*back[-1][:2], back[-1][2] + runs[len(back)][2])]
+                ahead = [(p + i, q + j, n) for i, j, n in _equal_runs(a[p:], b[q:])]
+                if back and ahead and all(back[-1][side] + back[-1][2] == ahead[0][side] for side in (0, 1)):
+                    ahead[0] = (*back[-1][:2], back.pop()[2] + ahead[0][2])
+                runs = back + ahead
                 rows += [(key, start - p + i, n, other, other_start - q + j, m, same / max(n, m))
                          for i, n, j, m, same in similar_parts(runs, least, similarity)]
             yield _table(rows, schema)
@@ -240,10 +287,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & (F.length("text") > 2 * least - 2))
-    seeds = texts.mapInArrow(_seeds(least), "seed bigint, id bigint, place int")
+    # Seeds are dealt once, for both the grouping and the join.
+    seeds = texts.mapInArrow(_seeds(least), "seed bigint, id bigint, place int").repartition("seed")
     first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
              .where("first.id < last").select("seed", F.col("first.id").alias("other"), F.col("first.place").alias("other_place")))
-    matches = seeds.join(first, "seed").where("id > other").select("id", "other", "place", "other_place")
+    shared = cut_lineage(seeds.join(first, "seed"))
+    matches = shared.where("id > other").select("id", "other", "place", "other_place").union(_run_matches(shared, least))
     found = cut_lineage(matches.repartition("id").sortWithinPartitions("id", "other", "place", "other_place")
                         .mapInArrow(_chained, CHAIN).distinct())
     keys = ["id", "start", "other", "other_start"]

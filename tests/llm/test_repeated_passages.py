@@ -90,3 +90,14 @@ def test_passages_with_scattered_edits(spark):
     assert all(r.doc_id == r.other_id + 1 and r.similarity >= 0.8 for r in found)
     per_kind = [len({r.doc_id for r in found if r.doc_id // 80 == k}) for k in range(5)]
     assert min(per_kind) >= 38, per_kind
+
+
+def test_earlier_documents_with_parts_of_a_passage(spark):
+    rnd = random.Random(4)
+    rows, want = [], set()
+    for k, cuts in enumerate([[(0, 30), (30, 60)], [(0, 40), (20, 60)], [(0, 25), (15, 45), (35, 60)], [(0, 48), (12, 60)]]):
+        own = prose(rnd, 60)
+        parts = [own[a:b] for a, b in cuts] + [own, own, own]
+        rows += [(10 * k + i, " ".join(prose(rnd, 70) + part + prose(rnd, 70))) for i, part in enumerate(parts)]
+        want |= {(10 * k + len(cuts) + i, 70, 60, 10 * k + len(cuts), 70, 60, 1.0) for i in (1, 2)}
+    assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == want
