@@ -5,7 +5,8 @@ tags that belong to links.  The block whose children have the largest densities
 holds the main text.  The smallest density on the way from it up to the page's body is the
 threshold at which blocks beside that way (a headline, say) belong to it.  Inline markup is
 part of its block, and blocks that say what they are (menus, adverts, comments) are left
-out before anything is measured.
+out before anything is measured.  A form, or a name like "has-sidebar", may also belong to a
+wrapper of the whole page, so such a block stays if it holds most of the text outside links.
 """
 
 from __future__ import annotations
@@ -25,13 +26,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
-APART = frozenset("aside button datalist dialog footer form map menu nav object select audio video canvas svg".split())
+APART = frozenset("aside button datalist dialog footer map menu nav object select audio video canvas svg".split())
 # Words in an element's class, id or role that say the same.
 APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies discussion disqus footer form login masthead menu
     menubar modal nav navbar navigation newsletter notice notification notifications pager pagination popup promo
     promotion related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe
     toolbar widget widgets""".split())
+# Comments can be longer than the article; they stay only around a page's heading or main part.
+TALK_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 WHOLE = frozenset({"html", "body", "main", "article"})
 # An element that opens ends an open one of these kinds, unless a container lies between them.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -49,14 +52,20 @@ class _Page:
     """Blocks of a page in document order, with their text."""
 
     def __init__(self, html: str):
+        if wrappers := self._read(html, frozenset()):
+            self._read(html, wrappers)
+
+    def _read(self, html: str, wrappers: frozenset[int]) -> frozenset[int]:
+        """Read the blocks; return where elements start that were left out by name but hold most of the text."""
         self.parent, self.tag = [-1], ["body"]
         self.tags, self.links = [1], [0]
         self.texts: list[tuple[int, str, int]] = []
-        self._read(html)
-
-    def _read(self, html: str) -> None:
         # An open element is its name, its block (-1 for inline markup), and whether it starts a part left out.
         stack: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Of parts left out by name: depth, start, text and headings before, and whether they are comments.
+        named: list[tuple[int, int, int, int, bool]] = []
+        held: list[tuple[int, int]] = []
+        plain = headings = 0
         opened: Counter = Counter()
         block, apart, linked, at = 0, 0, 0, 0
         parts: list[str] = []
@@ -74,6 +83,10 @@ class _Page:
                 name, own, starts = stack.pop()
                 opened[name] -= 1
                 apart -= starts
+                if named and named[-1][0] == len(stack):
+                    _, start, before, headed, talk = named.pop()
+                    if not talk or headings > headed:
+                        held.append((start, plain - before))
                 linked -= name == "a"
                 if own >= 0:
                     close()
@@ -88,9 +101,12 @@ class _Page:
             return 0
 
         for found in TOKENS.finditer(html):
-            if found.start() > at and not apart:
-                parts.append(text := html[at:found.start()])
-                link_chars += len(text) if linked else 0
+            if found.start() > at and apart <= len(named):
+                text = html[at:found.start()]
+                plain += 0 if linked else len(text.strip())
+                if not apart:
+                    parts.append(text)
+                    link_chars += len(text) if linked else 0
             at = found.end()
             if not found[3]:
                 continue
@@ -113,9 +129,12 @@ class _Page:
                 self.links[block] += name == "a"
             if name in VOID:
                 continue
+            headings += name in ("h1", "main")
             starts = name in APART or name == "header" and not opened["article"]
-            if not starts and found[4] and name not in WHOLE:
-                starts = any(w.lower() in APART_WORDS for names in NAMES.findall(found[4]) for w in WORDS.findall(names))
+            if not starts and name not in WHOLE and found.start() not in wrappers:
+                words = {w.lower() for names in NAMES.findall(found[4]) for w in WORDS.findall(names)} if found[4] else set()
+                if starts := name == "form" or not words.isdisjoint(APART_WORDS):
+                    named.append((len(stack), found.start(), plain, headings, not words.isdisjoint(TALK_WORDS)))
             own = -1
             if name in BLOCKS:
                 self.parent.append(block)
@@ -131,8 +150,11 @@ class _Page:
             stack.append((name, own, starts))
         if not apart:
             parts.append(html[at:])
+        if apart <= len(named) and not linked:
+            plain += len(html[at:].strip())
         pop(1)
         close()
+        return frozenset(start for start, size in held if 2 * size > plain)
 
     def densities(self) -> tuple[list[float], list[float]]:
         """Density of each block, and the sum of its children's (its own for a block without children)."""

@@ -21,6 +21,14 @@ def test_article_without_the_rest():
     assert extract(plain).split("\n\n") == TEXT
 
 
+def test_wrappers_named_like_side_parts():
+    body = PAGE[PAGE.index("<body>") + 6:].replace("<form><p>Sign up</p></form>", "")
+    assert extract(f'<body><form id="aspnetForm">{body}</form>').split("\n\n") == TEXT
+    assert extract(PAGE.replace('id="page"', 'class="content has-sidebar"')).split("\n\n") == TEXT
+    talk = "<p>A long comment that says more than the article itself.</p>" * 20
+    assert extract(f"<body><div><h1>Title</h1><p>A short article.</p></div><div class=comments>{talk}</div>") == "Title\n\nA short article."
+
+
 def test_page_shapes():
     assert extract("only text") == "only text"
     assert extract("<nav>menu</nav>") == extract("") == extract("<p>") == extract("<!-- <p>x") == ""
