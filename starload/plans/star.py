@@ -99,8 +99,8 @@ class LoanStar:
         return build_fact(self.valid, self.dimensions)
 
 
-def build_fact(valid: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
-    """Each valid loan with its five member keys and storage-typed measures.
+def build_fact(valid: DataFrame, dims: dict[str, Dimension], also: tuple[str, ...] = ()) -> DataFrame:
+    """Each valid loan with its five member keys, storage-typed measures and the columns ``also``.
 
     Text members are found through the spelling lookups with plain string
     equality; loan dates through the date dimension.
@@ -114,7 +114,7 @@ def build_fact(valid: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
     return out.select(
         "id_prestamo", "id_fecha", "id_alumno", "id_carrera", "id_libro", "id_sede",
         F.col("m_dias").alias("dias_prestamo"), F.col("m_multa").alias("multa_diaria"),
-        F.col("m_total").alias("total_multa"))
+        F.col("m_total").alias("total_multa"), *also)
 
 
 # Materialized stars of this application, by feed snapshot (see shared_star).
