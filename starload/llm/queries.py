@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.bpe import encode_decode
+from starload.llm.collocations import collocations
 from starload.llm.decontaminate import benchmark_leaks
 from starload.llm.fingerprints import edited_fingerprints
 from starload.llm.language import identify_language, train_on
@@ -15,6 +16,7 @@ from starload.llm.licenses import license_notices
 from starload.llm.main_text import main_text
 from starload.llm.near_dedup import near_duplicates
 from starload.llm.pitman_yor import language_model_scores
+from starload.llm.quality import judge_quality, learn_references
 from starload.llm.repeated_passages import repeated_passages
 from starload.llm.toxicity import score_toxicity
 from starload.llm.toxicity import train_on as train_toxicity
@@ -90,3 +92,14 @@ def half_edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items and would spoil an evaluation."""
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def prose_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document is prose of its language, with the measures behind the verdict."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs, learn_references(docs)).drop("text", "lang")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))

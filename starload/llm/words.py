@@ -142,3 +142,35 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     width = values.dtype.itemsize
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
         None, pa.py_buffer((bounds.astype(np.int64) * width)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+class WordCodes(NamedTuple):
+    """Words of consecutive texts as numbers into ``table``, a table of distinct words.
+
+    ``codes`` and ``starts`` (byte positions) have one entry per word; text i holds
+    words ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+
+    codes: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+    table: pa.Array
+
+
+def number_words(data: np.ndarray, offsets: np.ndarray) -> WordCodes:
+    """Number the distinct words of texts whose bytes lie one after another in ``data``, case kept."""
+    data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+    inside = ~SPACE[data]
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[offsets] = True
+    first = first[:-1]
+    first[1:] |= ~inside[:-1]
+    starts = np.flatnonzero(inside & first)
+    # Without the white space between them, the words are a ready-made string column.
+    places = np.r_[0, np.cumsum(inside)]
+    ends = np.r_[places[starts], places[-1]].astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends),
+                                             pa.py_buffer(np.ascontiguousarray(data[inside])))
+    coded = words.dictionary_encode()
+    return WordCodes(coded.indices.to_numpy().astype(np.int64), starts, np.searchsorted(starts, offsets),
+                     coded.dictionary)
