@@ -21,7 +21,7 @@ from starload.llm.words import CHUNK_BYTES, hash_words, number_words, text_buffe
 from starload.session import cut_lineage
 
 TRIGGER = 24
-FLUSH_BYTES = 12 << 20
+FLUSH_BYTES = 6 << 20
 ROWS = 1 << 16
 UNKNOWN = "und"
 # A-Z are lower-cased; phrases end at . , ; : ! ? and at line breaks; tabs are spaces.
@@ -64,57 +64,46 @@ def _parse(longest: int):
     return run
 
 
-def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct key, in order: the place of one occurrence and its summed weight; and the rank of every key."""
-    order = np.argsort(keys, kind="stable")
-    new = np.r_[True, np.diff(keys[order]) > 0]
-    ranks = np.empty(len(keys), dtype=np.int64)
-    ranks[order] = np.cumsum(new) - 1
-    heads = np.flatnonzero(new)
-    return order[heads], np.add.reduceat(weights[order], heads), ranks
+def _windows(chunks: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
+    """Distinct windows of distinct chunks with their weighted counts, in alphabetical order.
 
-
-def _count_inside(chunks: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
-    """Weighted phrase counts of distinct chunks, and per language the number of words under an empty phrase."""
+    A window is a word with the words that follow it in its piece, ``longest`` at most;
+    places behind the end of a piece are null.
+    """
     data, offsets = text_buffers(chunks["chunk"].combine_chunks())
     words = number_words(data, offsets)
-    # Numbers in alphabetical order put like phrases side by side, which compresses well.
     order = pc.sort_indices(words.table)
-    alphabet = words.table.take(order)
+    alphabet = words.table.take(order).cast(pa.string())
+    # Code 0 stands for no word.
     rank = np.empty(len(order), dtype=np.int64)
-    rank[order.to_numpy()] = np.arange(len(order))
+    rank[order.to_numpy()] = np.arange(1, len(order) + 1)
     codes = rank[words.codes]
     lengths = np.diff(words.bounds)
-    chunk = np.repeat(np.arange(len(lengths)), lengths)
-    breaks = np.cumsum(data[offsets[0]:offsets[-1]] == 10)[words.starts]
+    chunk = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    breaks = np.cumsum(data[offsets[0]:offsets[-1]] == 10, dtype=np.int32)[words.starts]
     linked = np.r_[(chunk[1:] == chunk[:-1]) & (breaks[1:] == breaks[:-1]), False]
-    inside = np.arange(len(codes)) - words.bounds[:-1][chunk]
-    starts = np.flatnonzero(inside < chunks["own"].to_numpy()[chunk])
-    weights = chunks["times"].to_numpy()[chunk[starts]]
+    starts = np.flatnonzero(np.arange(len(codes)) - words.bounds[:-1][chunk] < chunks["own"].to_numpy()[chunk])
     langs = chunks["lang"].combine_chunks().dictionary_encode()
-    lang = langs.indices.to_numpy().astype(np.int64)[chunk]
-
-    def rows(places: np.ndarray, sums: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(places), ROWS):
-            some = places[at:at + ROWS]
-            parts = [alphabet.take(pa.array(codes[some + i])) for i in range(size)]
-            phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size else pa.array([""] * len(some))
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[some])), phrase.cast(pa.string()), pa.array(sums[at:at + ROWS])],
-                names=["lang", "phrase", "times"])
-
-    places, sums, ranks = _totals(lang[starts], weights)
-    yield from rows(starts[places], sums, 0)
-    for size in range(1, longest + 1):
-        places, sums, ranks = _totals(ranks * len(alphabet) + codes[starts + size - 1], weights)
-        yield from rows(starts[places], sums, size)
-        more = linked[starts + size - 1]
-        starts, weights, ranks = starts[more], weights[more], ranks[more]
-        if not len(starts):
-            break
-
-
-def _count(longest: int):
+    columns = [langs.indices.to_numpy()[chunk[starts]].astype(np.int64)]
+    more, at = np.ones(len(starts), dtype=bool), starts
+    for _ in range(longest):
+        columns.append(np.where(more, codes[at], 0))
+        more = more & linked[at]
+        at = np.minimum(at + 1, len(codes) - 1)
+    ranks = columns[0]
+    for column in columns[1:]:
+        _, ranks = np.unique(ranks * (len(alphabet) + 1) + column, return_inverse=True)
+    order = np.argsort(ranks, kind="stable")
+    heads = np.flatnonzero(np.r_[True, np.diff(ranks[order]) > 0])
+    sums = np.add.reduceat(chunks["times"].to_numpy()[chunk[starts[order]]], heads)
+    for at in range(0, len(heads), ROWS):
+        some = order[heads[at:at + ROWS]]
+        parts = [alphabet.take(pa.array(c[some] - 1, mask=c[some] == 0)) for c in columns[1:]]
+        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(columns[0][some])), *parts, pa.array(sums[at:at + ROWS])],
+                                         names=["lang", *(f"w{i}" for i in range(longest)), "times"])
+
+
+def _count_windows(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -122,10 +111,62 @@ def _count(longest: int):
                 held.append(batch)
                 size += batch.nbytes
             if size >= FLUSH_BYTES:
-                yield from _count_inside(pa.Table.from_batches(held), longest)
+                yield from _windows(pa.Table.from_batches(held), longest)
                 held, size = [], 0
         if held:
-            yield from _count_inside(pa.Table.from_batches(held), longest)
+            yield from _windows(pa.Table.from_batches(held), longest)
+    return run
+
+
+def _sum_prefixes(least: int):
+    """Counts of all phrases from sorted windows, each phrase being the start of neighbouring windows.
+
+    Phrases below ``least`` are left out, unless they are the first or last of their length in
+    the partition, as a neighbouring partition may hold more of their windows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key: list = []
+        sums: list[int] = []
+        first: list[bool] = []
+        out: list[tuple[str, str, int]] = []
+
+        def close(depth: int, last: bool = False) -> None:
+            while len(open_key) > depth:
+                total, edge = sums.pop(), first.pop()
+                if total >= least or edge or last or len(open_key) == 1:
+                    out.append((open_key[0], " ".join(open_key[1:]), total))
+                open_key.pop()
+
+        def rows() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["lang", "phrase", "times"])
+            out.clear()
+            return batch
+
+        fresh = True
+        for batch in batches:
+            *keys, times = (c.to_pylist() for c in batch.columns)
+            for *key, n in zip(*keys, times):
+                while key[-1] is None:
+                    key.pop()
+                if key != open_key:
+                    depth = 0
+                    for a, b in zip(key, open_key):
+                        if a != b:
+                            break
+                        depth += 1
+                    close(depth)
+                    for word in key[depth:]:
+                        open_key.append(word)
+                        sums.append(0)
+                        first.append(fresh)
+                    fresh = False
+                for i in range(len(key)):
+                    sums[i] += n
+            if len(out) >= ROWS:
+                yield rows()
+        close(0, last=True)
+        if out:
+            yield rows()
     return run
 
 
@@ -141,8 +182,13 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     dictionary = (texts.mapInArrow(_parse(longest), "lang string, own int, chunk string")
                   .groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times")))
-    counted = dictionary.mapInArrow(_count(longest), "lang string, phrase string, times bigint")
-    return (counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    # Sorted over all partitions, windows show the counts of phrases of every length at once, and a
+    # phrase with very many continuations spreads over partitions.
+    key = ["lang", *(f"w{i}" for i in range(longest))]
+    windows = dictionary.mapInArrow(_count_windows(longest), ", ".join(f"{c} string" for c in key) + ", times bigint")
+    return (windows.repartitionByRange(*key).sortWithinPartitions(*key)
+            .mapInArrow(_sum_prefixes(least), "lang string, phrase string, times bigint")
+            .groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
             .where((F.col("times") >= least) | (F.col("phrase") == "")))
 
 
