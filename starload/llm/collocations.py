@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starload.llm.words import CHUNK_BYTES, hash_words, number_words, text_buffers
 from starload.session import cut_lineage
 
-TRIGGER = 24
-FLUSH_BYTES = 6 << 20
+TRIGGER = 48
+FLUSH_BYTES = 8 << 20
 ROWS = 1 << 16
 UNKNOWN = "und"
 # A-Z are lower-cased; phrases end at . , ; : ! ? and at line breaks; tabs are spaces.
@@ -67,8 +67,7 @@ def _parse(longest: int):
 def _windows(chunks: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
     """Distinct windows of distinct chunks with their weighted counts, in alphabetical order.
 
-    A window is a word with the words that follow it in its piece, ``longest`` at most;
-    places behind the end of a piece are null.
+    A window is a word with the words that follow it in its piece, ``longest`` at most.
     """
     data, offsets = text_buffers(chunks["chunk"].combine_chunks())
     words = number_words(data, offsets)
@@ -99,8 +98,10 @@ def _windows(chunks: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(heads), ROWS):
         some = order[heads[at:at + ROWS]]
         parts = [alphabet.take(pa.array(c[some] - 1, mask=c[some] == 0)) for c in columns[1:]]
-        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(columns[0][some])), *parts, pa.array(sums[at:at + ROWS])],
-                                         names=["lang", *(f"w{i}" for i in range(longest)), "times"])
+        # A space behind every word keeps windows that begin with the same words together in order.
+        window = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
+        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(columns[0][some])), window, pa.array(sums[at:at + ROWS])],
+                                         names=["lang", "window", "times"])
 
 
 def _count_windows(longest: int):
@@ -118,55 +119,37 @@ def _count_windows(longest: int):
     return run
 
 
-def _sum_prefixes(least: int):
+def _sum_prefixes(longest: int, least: int):
     """Counts of all phrases from sorted windows, each phrase being the start of neighbouring windows.
 
     Phrases below ``least`` are left out, unless they are the first or last of their length in
-    the partition, as a neighbouring partition may hold more of their windows.
+    a batch, as the batch beside it may hold more of their windows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key: list = []
-        sums: list[int] = []
-        first: list[bool] = []
-        out: list[tuple[str, str, int]] = []
-
-        def close(depth: int, last: bool = False) -> None:
-            while len(open_key) > depth:
-                total, edge = sums.pop(), first.pop()
-                if total >= least or edge or last or len(open_key) == 1:
-                    out.append((open_key[0], " ".join(open_key[1:]), total))
-                open_key.pop()
-
-        def rows() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["lang", "phrase", "times"])
-            out.clear()
-            return batch
-
-        fresh = True
         for batch in batches:
-            *keys, times = (c.to_pylist() for c in batch.columns)
-            for *key, n in zip(*keys, times):
-                while key[-1] is None:
-                    key.pop()
-                if key != open_key:
-                    depth = 0
-                    for a, b in zip(key, open_key):
-                        if a != b:
-                            break
-                        depth += 1
-                    close(depth)
-                    for word in key[depth:]:
-                        open_key.append(word)
-                        sums.append(0)
-                        first.append(fresh)
-                    fresh = False
-                for i in range(len(key)):
-                    sums[i] += n
-            if len(out) >= ROWS:
-                yield rows()
-        close(0, last=True)
-        if out:
-            yield rows()
+            if not batch.num_rows:
+                continue
+            lang, window = batch.column("lang"), batch.column("window")
+            times = batch.column("times").to_numpy()
+            words = number_words(*text_buffers(window))
+            lengths = np.diff(words.bounds)
+            key = lang.dictionary_encode().indices.to_numpy()
+            new = np.zeros(len(times), dtype=bool)
+            new[0] = True
+            for size in range(longest + 1):
+                if size:
+                    place = np.minimum(words.bounds[:-1] + size - 1, len(words.codes) - 1)
+                    key = np.where(lengths >= size, words.codes[place], -1)
+                new[1:] |= key[1:] != key[:-1]
+                heads = np.flatnonzero(new)
+                sums = np.add.reduceat(times, heads)
+                kept = (sums >= least) | (size == 0)
+                kept[[0, -1]] = True
+                kept &= lengths[heads] >= size
+                rows = pa.array(heads[kept])
+                phrases = [" ".join(w.split(" ", size)[:size]) for w in window.take(rows).to_pylist()]
+                yield pa.RecordBatch.from_arrays([lang.take(rows), pa.array(phrases, pa.string()), pa.array(sums[kept])],
+                                                 names=["lang", "phrase", "times"])
     return run
 
 
@@ -184,10 +167,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
                   .groupBy("lang", "own", "chunk").agg(F.count(F.lit(1)).alias("times")))
     # Sorted over all partitions, windows show the counts of phrases of every length at once, and a
     # phrase with very many continuations spreads over partitions.
-    key = ["lang", *(f"w{i}" for i in range(longest))]
-    windows = dictionary.mapInArrow(_count_windows(longest), ", ".join(f"{c} string" for c in key) + ", times bigint")
-    return (windows.repartitionByRange(*key).sortWithinPartitions(*key)
-            .mapInArrow(_sum_prefixes(least), "lang string, phrase string, times bigint")
+    windows = dictionary.mapInArrow(_count_windows(longest), "lang string, window string, times bigint")
+    return (windows.repartitionByRange("lang", "window").sortWithinPartitions("lang", "window")
+            .mapInArrow(_sum_prefixes(longest, least), "lang string, phrase string, times bigint")
             .groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
             .where((F.col("times") >= least) | (F.col("phrase") == "")))
 
