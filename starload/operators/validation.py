@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.schema import FEED_ORDER, REASON_BAD_TOTAL, REASON_DUPLICATE, REQUIRED_COLUMNS
+from starload.session import cut_lineage
 
 
 def expected_total(days: str = "dias_prestamo", rate: str = "multa_diaria") -> Column:
@@ -30,35 +31,44 @@ def total_is_wrong(days: str = "dias_prestamo", rate: str = "multa_diaria",
 
 
 def flag_duplicates(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
-                    key: str = "id_prestamo", within: Sequence[str] = ()) -> DataFrame:
+                    key: str = "id_prestamo", within: Sequence[str] = (),
+                    seen: DataFrame | None = None) -> DataFrame:
     """Add ``duplicado`` and the position of the first row with the same id.
 
     The first position per id is a grouped minimum, partially aggregated
-    before the shuffle.  Only ids that repeat are joined back, a table small
-    enough to be broadcast unless much of the feed repeats, so a hot id (such
-    as a placeholder id) never gathers its rows in one task.  Null ids are never
+    before the shuffle.  Only ids that repeat are joined back.  They are
+    written as a table first: the planner then knows whether it may broadcast
+    them, and otherwise joins two scans, of which it can split the rows of a
+    hot id (such as a placeholder id) over many tasks.  Null ids are never
     duplicates.  ``primer_*`` columns name the first row for every row.
     With ``within`` (for example the file name) ids only repeat inside the
     same value of those columns, as when each file is loaded by its own run.
+    ``seen`` holds ids met before this feed, one row each with ``order``
+    columns; all rows with such an id are duplicates of that row.
     """
     order = list(order)
     keys = list(within) + [key]
     pos = F.struct(*order)
     firsts = (clean.where(F.col(key).isNotNull())
-              .groupBy(*keys).agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("_n"))
-              .where("_n > 1").drop("_n"))
-    joined = clean.join(firsts, keys, "left")
+              .groupBy(*keys).agg(F.min(pos).alias("_first"), F.count(F.lit(1)).alias("_n")))
+    if seen is None:
+        repeated = firsts.where("_n > 1").select(*keys, "_first", F.lit(False).alias("_seen"))
+    else:
+        before = seen.select(key, pos.alias("_before"))
+        repeated = firsts.join(before, key, "left").where("_n > 1 or _before is not null").select(
+            *keys, F.coalesce("_before", "_first").alias("_first"), F.col("_before").isNotNull().alias("_seen"))
+    joined = clean.join(cut_lineage(repeated), keys, "left")
     first = F.coalesce(F.col("_first"), pos)
-    out = joined.withColumn("duplicado", F.coalesce(pos > F.col("_first"), F.lit(False)))
+    out = joined.withColumn("duplicado", F.coalesce(F.col("_seen") | (pos > F.col("_first")), F.lit(False)))
     for c in order:
         out = out.withColumn(f"_primer_{c}", first[c])
-    return out.drop("_first")
+    return out.drop("_first", "_seen")
 
 
 def classify(clean: DataFrame, order: Sequence[str] = FEED_ORDER,
-             within: Sequence[str] = ()) -> DataFrame:
+             within: Sequence[str] = (), seen: DataFrame | None = None) -> DataFrame:
     """Add ``motivo`` (reject reason or null) and ``valido`` to a cleaned feed."""
-    flagged = flag_duplicates(clean, order, within=within)
+    flagged = flag_duplicates(clean, order, within=within, seen=seen)
     motivo = (F.when(F.col("duplicado"), F.lit(REASON_DUPLICATE))
               .when(total_is_wrong(), F.lit(REASON_BAD_TOTAL)))
     return (flagged.withColumn("motivo", motivo)

@@ -96,28 +96,38 @@ def file_arrival_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Dimensions and fact
+def _stored_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Build one star table, replace it in a warehouse and read it back from there."""
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    star = _star(spark, folder)
+    wh = Warehouse(spark, scratch_folder(spark, table))
+    wh.overwrite(table, star.fact if table == "fact_prestamos" else star.dim(table))
+    return wh.read(table)
+
+
 def dim_student(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim("dim_alumno")
+    return _stored_table(spark, folder, "dim_alumno")
 
 
 def dim_program(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim("dim_carrera")
+    return _stored_table(spark, folder, "dim_carrera")
 
 
 def dim_book(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim("dim_libro")
+    return _stored_table(spark, folder, "dim_libro")
 
 
 def dim_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim("dim_sede")
+    return _stored_table(spark, folder, "dim_sede")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).dim("dim_fecha")
+    return _stored_table(spark, folder, "dim_fecha")
 
 
 def fact_loans(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder).fact
+    return _stored_table(spark, folder, "fact_prestamos")
 
 
 # Inspection queries
@@ -306,6 +316,43 @@ def full_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return rerun(read_feed(spark, folder), read_log(spark, folder), wh)
 
 
+# The first feed file that the jobs in two parts take as new.
+FIRST_NEW_FILE = "prestamos_2026-01-01"
+
+
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.stored import table_columns
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "create_warehouse"))
+    wh.overwrite("etl_log", read_log(spark, folder))
+    wh.create()
+    return table_columns(wh)
+
+
+def warehouse_inspection(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.plans.stored import inspect_warehouse
+
+    wh, _ = _loaded(spark, folder, "warehouse_inspection")
+    return inspect_warehouse(wh)
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str, first_new: str = FIRST_NEW_FILE) -> DataFrame:
+    from starload.plans.stored import load_in_two_parts
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "incremental_warehouse_load"))
+    return load_in_two_parts(read_feed(spark, folder), read_log(spark, folder), wh, first_new)
+
+
+def interrupted_warehouse_load(spark: SparkSession, folder: str, first_new: str = FIRST_NEW_FILE) -> DataFrame:
+    from starload.plans.stored import rehearse_interruption
+    from starload.plans.warehouse import Warehouse, scratch_folder
+
+    wh = Warehouse(spark, scratch_folder(spark, "interrupted_warehouse_load"))
+    return rehearse_interruption(read_feed(spark, folder), read_log(spark, folder), wh, first_new)
+
+
 def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     from starload.operators.constraints import unique_key_check as check
 

@@ -35,6 +35,7 @@ class LoanStar:
     missing_label: str = MISSING_LABEL
     order: list[str] = field(default_factory=lambda: list(FEED_ORDER))
     within: list[str] = field(default_factory=list)
+    seen: DataFrame | None = None
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -42,7 +43,7 @@ class LoanStar:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify(self.clean, self.order, self.within)
+        return classify(self.clean, self.order, self.within, self.seen)
 
     @cached_property
     def valid(self) -> DataFrame:

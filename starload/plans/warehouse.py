@@ -2,39 +2,44 @@
 
 One run takes one feed (the whole table, in feed order).  It checks every
 value the warehouse must store before writing anything, then replaces the
-five dimensions, the fact and the rejects of the previous run, appends one
-row to the run log and writes the run report.  Running it again with the
-same inputs replaces the same contents; only the log grows.
-
-Tables are Parquet folders under the warehouse root.  The seven overwrites
-are separate commits: a crash between two of them leaves a mix of runs until
-the next run replaces them all, and the log row is written last, so a run
-without a log row did not complete.
+five dimensions, the fact and the rejects of the previous run, adds one row
+to the run log and writes the run report.  Running it again with the same
+inputs replaces the same contents; only the log grows.  All of it becomes
+visible in one commit.
+
+:func:`add_files` instead adds the rows of new feed files to what is stored.
+For it, every load also keeps an index of the ids it met, so that a repeated
+id is recognised without reading earlier feeds.  The index is partitioned by
+blocks of ids: ids grow over time, so new files need few blocks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.cleaning import missing_required_columns
 from starload.operators.constraints import loadable_violations
+from starload.operators.dimensions import Dimension, build_dimension, date_dimension
 from starload.operators.ordering import dense_number
 from starload.operators.validation import reject_payload
-from starload.plans.star import LoanStar, shared_star
-from starload.session import cut_lineage
+from starload.plans.star import TEXT_DIMENSIONS, LoanStar, build_fact
 from starload.schema import (ETL_LOG, FEED_ORDER, REPORT_TITLE, STATUS_OK, STATUS_WITH_ERRORS,
                              WAREHOUSE_TABLES)
-from starload.session import ensure_checkpoint_dir
+from starload.session import cut_lineage, ensure_checkpoint_dir
+from starload.sources.warehouse import Change, Warehouse
 
 DEFAULT_RUN_TS = dt.datetime(2026, 7, 1, 0, 0, 0)
 DEFAULT_SOURCE = "prestamos_crudos"
 REPORT_FOLDER = "reporte_ejecucion"
+# Index of the ids that earlier loads met, and how many consecutive ids one of its partitions holds.
+LOADED_IDS = "ids_leidos"
+ID_BLOCK = 1 << 24
 
 
 class LoadError(RuntimeError):
@@ -58,40 +63,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-class Warehouse:
-    """Parquet tables of one warehouse under a root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def read(self, table: str) -> DataFrame:
-        if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
-        return self.spark.createDataFrame([], WAREHOUSE_TABLES[table])
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.read(t) for t in WAREHOUSE_TABLES}
-
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        schema = WAREHOUSE_TABLES.get(table)
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("overwrite").parquet(self.path(table))
-
-    def append(self, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(table))
-
-
 @dataclass
 class RunSummary:
     filas_leidas: int
@@ -160,35 +131,118 @@ def check_loadable(star: LoanStar) -> None:
         raise UnloadableValuesError(violations.count(), [tuple(r) for r in sample])
 
 
+def add_met_ids(change: Change, star: LoanStar, run: int) -> None:
+    """Add to the index the first row of every id that no earlier run met, loaded or rejected."""
+    met = (star.classified.where(F.col("id_prestamo").isNotNull() & ~F.col("duplicado"))
+           .groupBy("id_prestamo").agg(F.min_by(F.struct(*FEED_ORDER, "valido"), F.struct(*FEED_ORDER)).alias("first"))
+           .select("id_prestamo", "first.*", F.lit(run).cast("bigint").alias("id_log"),
+                   F.floor(F.col("id_prestamo") / ID_BLOCK).alias("bloque")))
+    known = known_ids(met, change.warehouse) if LOADED_IDS in change.contents else None
+    if known is None:
+        change.replace(LOADED_IDS, met, partition_by=["bloque"])
+    else:
+        change.add(LOADED_IDS, met.join(known.select("id_prestamo"), "id_prestamo", "left_anti"), partition_by=["bloque"])
+
+
+def _last(table: DataFrame, column: str) -> int:
+    return table.agg(F.max(column)).first()[0] or 0
+
+
+def _close_run(change: Change, star: LoanStar, summary: RunSummary, rejects: DataFrame, run_ts: dt.datetime,
+               source: str, title: str, author: str, history: DataFrame | None) -> None:
+    """Write the log row, the id index and the report of a run, then commit it."""
+    warehouse = change.warehouse
+    log = warehouse.read("etl_log")
+    if history is not None and not warehouse.exists("etl_log"):
+        change.replace("etl_log", history)
+        log = history
+    row = next_log_row(log, run_ts, source, summary)
+    add_met_ids(change, star, row.first().id_log)
+    change.add("etl_log", row)
+    lines = report_lines(warehouse.spark, summary, rejects, run_ts, source, title, author)
+    change.write_text(REPORT_FOLDER, lines.orderBy("line_no").select("line"))
+    change.commit()
+
+
 def run_load(feed: DataFrame, warehouse: Warehouse, run_ts: dt.datetime = DEFAULT_RUN_TS,
              source: str = DEFAULT_SOURCE, title: str = REPORT_TITLE, author: str = "",
-             history: DataFrame | None = None) -> RunSummary:
+             history: DataFrame | None = None, progress: Callable[[str], None] | None = None,
+             also: dict[str, DataFrame] | None = None) -> RunSummary:
     """Run the whole load once and return its counts and status.
 
-    ``history`` seeds the run log the first time a warehouse is loaded.
+    ``history`` seeds the run log the first time a warehouse is loaded.  ``progress`` is told
+    each table's name once it is written.  The tables ``also`` are replaced in the same commit.
     """
-    spark = feed.sparkSession
     missing = missing_required_columns(feed)
     if missing:
         raise MissingColumnsError(f"feed lacks required columns {missing}")
-    star = shared_star(feed, dimensions=False)
+    star = LoanStar(feed).materialize(dimensions=False)
     check_loadable(star)
     summary = run_summary(star)
-    star.complete()
+    star.materialize_dimensions()
+    change = warehouse.change(progress)
+    for name, table in (also or {}).items():
+        change.replace(name, table)
     for name, d in star.dimensions.items():
-        warehouse.overwrite(name, d.table)
-    warehouse.overwrite("fact_prestamos", star.fact)
+        change.replace(name, d.table)
+    change.replace("fact_prestamos", star.fact)
     rejects = cut_lineage(numbered_rejects(star, run_ts))
-    warehouse.overwrite("etl_errores", rejects)
+    change.replace("etl_errores", rejects)
+    change.contents.pop(LOADED_IDS, None)
+    _close_run(change, star, summary, rejects, run_ts, source, title, author, history)
+    return summary
 
-    if not warehouse.exists("etl_log") and history is not None:
-        warehouse.overwrite("etl_log", history)
-    log = warehouse.read("etl_log")
-    warehouse.append("etl_log", next_log_row(log, run_ts, source, summary))
 
-    lines = report_lines(spark, summary, rejects, run_ts, source, title, author)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(
-        warehouse.path(REPORT_FOLDER))
+def known_ids(clean: DataFrame, warehouse: Warehouse, most_blocks: int = 1000) -> DataFrame | None:
+    """The stored index of met ids, only the blocks that hold ids of ``clean`` unless these are very many."""
+    if not warehouse.exists(LOADED_IDS):
+        return None
+    index = warehouse.read(LOADED_IDS)
+    blocks = (clean.where(F.col("id_prestamo").isNotNull())
+              .select(F.floor(F.col("id_prestamo") / ID_BLOCK).alias("b")).distinct().limit(most_blocks + 1).collect())
+    return index.where(F.col("bloque").isin([r.b for r in blocks])) if len(blocks) <= most_blocks else index
+
+
+def stored_dimensions(star: LoanStar, change: Change) -> dict[str, Dimension]:
+    """Add the new members of a run's valid rows to the stored dimensions; stored ones keep key and spelling."""
+    dims = {}
+    for name in [*TEXT_DIMENSIONS, "dim_fecha"]:
+        stored = change.warehouse.read(name)
+        if name == "dim_fecha":
+            dim = date_dimension(star.valid, start=stored)
+        else:
+            id_col, keys = TEXT_DIMENSIONS[name]
+            dim = build_dimension(star.valid, keys, id_col, start=stored)
+        dims[name] = replace(dim, lookup=cut_lineage(dim.lookup))
+        change.add(name, dim.table.join(stored.select(dim.id_col), dim.id_col, "left_anti"))
+    return dims
+
+
+def add_files(feed: DataFrame, warehouse: Warehouse, run_ts: dt.datetime = DEFAULT_RUN_TS,
+              source: str = DEFAULT_SOURCE, title: str = REPORT_TITLE, author: str = "",
+              history: DataFrame | None = None) -> RunSummary:
+    """Add the rows of new feed files to the stored warehouse, as one run.
+
+    Only ``feed`` and stored tables are read.  An id that an earlier run met, loaded or rejected,
+    is a duplicate.  New members are numbered on from the largest stored key, in feed order.
+    If the files come in feed order, the outcome equals one load of all of them.  The report
+    covers this run only.
+    """
+    missing = missing_required_columns(feed)
+    if missing:
+        raise MissingColumnsError(f"feed lacks required columns {missing}")
+    star = LoanStar(feed)
+    star.__dict__["clean"] = cut_lineage(star.clean)
+    star.seen = known_ids(star.clean, warehouse)
+    star.materialize(dimensions=False)
+    check_loadable(star)
+    summary = run_summary(star)
+    change = warehouse.change()
+    change.add("fact_prestamos", build_fact(star.valid, stored_dimensions(star, change)))
+    last = _last(warehouse.read("etl_errores"), "id_error")
+    rejects = cut_lineage(numbered_rejects(star, run_ts).withColumn("id_error", F.col("id_error") + F.lit(last)))
+    change.add("etl_errores", rejects)
+    _close_run(change, star, summary, rejects, run_ts, source, title, author, history)
     return summary
 
 
@@ -211,14 +265,3 @@ def full_refresh_rerun(feed: DataFrame, log: DataFrame, warehouse: Warehouse,
     second = {t: fingerprint(warehouse.read(t)) for t in WAREHOUSE_TABLES}
     rows = [(t, int(first[t][0]), int(second[t][0]), first[t] == second[t]) for t in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "tabla string, filas_1 bigint, filas_2 bigint, iguales boolean")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for callers that need a plain path."""
-    return path[5:] if path.startswith("file:") else path
-
-

@@ -41,7 +41,7 @@ MAX_FINE = "99999999.99"
 FEED_ORDER = ["archivo_origen", "fila_csv"]
 
 # Default report title.
-REPORT_TITLE = "REPORTE DE EJECUCION - ETL PRESTAMOS BIBLIOTECA"
+REPORT_TITLE = "Carga de prestamos: informe de la ejecucion"
 
 DIM_ALUMNO = T.StructType([
     T.StructField("id_alumno", T.LongType()), T.StructField("alumno", T.StringType())])
