@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import analytics as A
+from starload.plans import circulation
 from starload.plans import feed_quality as Q
 from starload.plans import forecast
 from starload.plans import learning
@@ -268,6 +269,14 @@ def sampled_fine_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return A.sampled_fine_estimate(_star(spark, folder))
 
 
+def copies_needed(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation.copies_needed(_star(spark, folder))
+
+
+def student_program_history(spark: SparkSession, folder: str) -> DataFrame:
+    return circulation.program_history(_star(spark, folder))
+
+
 def stratified_loan_sample(spark: SparkSession, folder: str) -> DataFrame:
     return A.stratified_loan_sample(_star(spark, folder))
 
