@@ -53,7 +53,8 @@ def _remainder(divisor: int) -> Column:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = train_toxicity(docs.where(_remainder(5) != 0), _table(spark, folder, "labels"))
+    learned = _remainder(5) != 0
+    model = train_toxicity(docs.where(learned), _table(spark, folder, "labels").where(learned))
     return score_toxicity(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

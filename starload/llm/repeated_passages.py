@@ -32,6 +32,9 @@ GAP_COST = 0.1
 LONGEST_GAP = 48
 # Seeds in a run, and the widest gap between them, which an edit may leave.
 RUNS, RUN_GAP = (2, 4, 8), 16
+# A longer chain stands for one inside it if it has matches in this share of the stretches of words
+# in which that one has some.
+COVER, STRETCH = 0.7, 8
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
 # After words that differ, so many equal ones are looked for among the next EDIT.
@@ -89,6 +92,24 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def widest(found: list[tuple]) -> list[tuple]:
+    """Chains without those that a longer one, or an equally long one before it, covers about as well.
+
+    Each is (first place, last place, stretches with a match of its two documents, ...), ordered by document.
+    """
+    kept: list[tuple] = []
+    starts, ends = np.zeros(len(found), dtype=np.int64), np.zeros(len(found), dtype=np.int64)
+    for chain in sorted(found, key=lambda c: c[0] - c[1]):
+        start, end, matched = chain[:3]
+        around = np.flatnonzero((starts[:len(kept)] <= start) & (ends[:len(kept)] >= end))
+        span = [start // STRETCH, end // STRETCH + 1]
+        own = np.diff(np.searchsorted(matched, span))
+        if not any(np.diff(np.searchsorted(kept[k][2], span)) >= COVER * own for k in around):
+            starts[len(kept)], ends[len(kept)] = start, end
+            kept.append(chain)
+    return kept
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Consecutive rows with equal values in the first columns, which are bounded by one document's length."""
     kept: list[pa.RecordBatch] = []
@@ -162,10 +183,15 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(c.split()[0], pa.int64() if "bigint" in c else pa.int32()) for c in CHAIN.split(", ")])
     rows = []
-    for ids, others, x, y in _groups(batches, 2):
-        new = np.r_[True, (np.diff(x) != 0) | (np.diff(y) != 0)]
-        x, y = x[new], y[new]
-        rows += [(ids[0], x[a], x[b] + SEED, others[0], y[a], y[b] + SEED) for a, b in chains(x, y)]
+    for ids, others, x, y in _groups(batches, 1):
+        new = np.r_[True, (np.diff(others) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)]
+        others, x, y = others[new], x[new], y[new]
+        cuts = np.r_[0, np.flatnonzero(np.diff(others)) + 1, len(x)]
+        found = [(x[low + a], x[low + b], low, low + a, low + b) for low, high in zip(cuts, cuts[1:])
+                 for a, b in chains(x[low:high], y[low:high])]
+        ends = dict(zip(cuts.tolist(), cuts[1:].tolist()))
+        for _, _, _, a, b in widest([(int(s), int(e), np.unique(x[low:ends[int(low)]] // STRETCH), a, b) for s, e, low, a, b in found]):
+            rows.append((ids[0], x[a], x[b] + SEED, others[a], y[a], y[b] + SEED))
         if len(rows) > 10_000:
             yield _table(rows, schema)
             rows = []

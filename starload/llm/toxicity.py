@@ -330,7 +330,8 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     drawn = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_000))
     limit = F.when(F.col("toxic") == 1, 1e6 * texts_per_label / counts.get(1, 1)).otherwise(
         1e6 * texts_per_label / counts.get(0, 1))
-    sample = (texts.join(known.where(drawn < limit), "id").select("id", "text", "toxic").toPandas()
+    # The drawn labels are few, so texts stay where they are.
+    sample = (texts.join(F.broadcast(known.where(drawn < limit)), "id").select("id", "text", "toxic").toPandas()
               .sort_values(["id", "text", "toxic"]))
     return train(sample["text"].tolist(), sample["toxic"].tolist())
 

@@ -101,3 +101,27 @@ def test_earlier_documents_with_parts_of_a_passage(spark):
         rows += [(10 * k + i, " ".join(prose(rnd, 70) + part + prose(rnd, 70))) for i, part in enumerate(parts)]
         want |= {(10 * k + len(cuts) + i, 70, 60, 10 * k + len(cuts), 70, 60, 1.0) for i in (1, 2)}
     assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == want
+
+
+def test_edited_copies_are_compared_with_few_documents(spark):
+    """Every copy has edits of its own; comparing all of them would give one row per pair."""
+    rnd = random.Random(9)
+    whole = prose(rnd, 400)
+    rows = []
+    for i in range(120):
+        text = list(whole)
+        for at in rnd.sample(range(400), 12):
+            text[at] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(1, 120))
+    assert len(got) < 2 * len(rows)
+
+
+def test_parts_in_earlier_documents_do_not_hide_a_whole_passage(spark):
+    rnd = random.Random(10)
+    passage = prose(rnd, 56)
+    texts = [passage[:30], passage[26:], passage, passage]
+    rows = [(i, " ".join(prose(rnd, 80) + part + prose(rnd, 80))) for i, part in enumerate(texts)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.other_id, r.n_words) for r in got] == [(3, 2, 56)]
