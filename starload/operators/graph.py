@@ -110,7 +110,7 @@ def cooccurrence(incidence: DataFrame, entity: str, item: str) -> DataFrame:
     items = cut_lineage(items.withColumn("i", (F.col("_i") - 1).cast("int")).drop("_i"))
     n_items = items.count()
     if n_items < 2:
-        return incidence.sparkSession.createDataFrame([], "a bigint, b bigint, n bigint")
+        return items.select(F.col("_item").alias("item_a"), F.col("_item").alias("item_b"), F.lit(0).cast("bigint").alias("n")).limit(0)
     coded = pairs.join(items, "_item").select(F.col("e").cast("string").alias("e"), "i")
     coded = cut_lineage(coded)
     parts = []
@@ -145,6 +145,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         "src", "dst", (F.col("w") / F.col("_W")).alias("share")))
     nodes = links.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("s", F.lit(0.0))
     ranks = cut_lineage(nodes.withColumn("s", F.lit(1.0 / n)))
 
     def step(r: DataFrame) -> DataFrame:
