@@ -2,7 +2,8 @@
 
 1. A run of five words is a seed if the smallest of its word hashes is its first or last.
    That depends on nothing outside the run, so an edit spoils only the seeds it touches, and
-   two documents that share eight words in a row share a seed.
+   two documents that share eight words in a row share a seed.  Where a few words repeat
+   over and over, seeds also tell how often they came before, so that each stands for one place.
 2. Each seed is matched with the first document that has it, so a passage in many
    documents gives one match per document and seed, not one per pair.  Where seeds next to
    each other lead to different documents, runs of them are matched with the first document
@@ -35,6 +36,8 @@ RUNS, RUN_GAP = (2, 4, 8), 16
 # A longer chain stands for one inside it if it has matches in this share of the stretches of words
 # in which that one has some.
 COVER, STRETCH = 0.7, 8
+# Longest run of words whose repetitions are told apart.
+PERIOD = 16
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
 # After words that differ, so many equal ones are looked for among the next EDIT.
@@ -42,6 +45,18 @@ EDIT, AGREE = LONGEST_GAP + 8, 3
 CHAIN = "id bigint, start int, finish int, other bigint, other_start int, other_finish int"
 
 
+def repetitions(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often each run came right before, in steps of its shortest period; ``places`` are those in its text."""
+    times = np.zeros(len(runs), dtype=np.uint64)
+    for period in range(min(PERIOD, len(runs) - 1), 0, -1):
+        again = np.flatnonzero((runs[period:] == runs[:-period]) & (places[period:] >= period)) + period
+        if len(again):
+            starts = np.r_[True, np.diff(again) > 1]
+            since = np.arange(len(again)) - np.flatnonzero(starts)[np.cumsum(starts) - 1]
+            times[again] = since // period + 1
+    return times
+
+
 def _seeds(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,8 +67,9 @@ def _seeds(least: int):
                 padded = np.r_[words.hashes, np.zeros(SEED, dtype=np.uint64)]
                 inner = np.minimum.reduce([padded[first_word + k] for k in range(1, SEED - 1)])
                 chosen = np.minimum(padded[first_word], padded[first_word + SEED - 1]) <= inner
-                chosen[1:] &= runs[1:] != runs[:-1]
                 chosen &= np.repeat(np.diff(words.bounds) >= least, np.diff(bounds))
+                times = repetitions(runs, np.arange(len(runs)) - np.repeat(bounds[:-1], np.diff(bounds)))
+                runs = np.where(times > 0, mix(runs + times), runs)
                 places = np.flatnonzero(chosen)
                 text = np.searchsorted(bounds, places, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -62,6 +78,43 @@ def _seeds(least: int):
     return run
 
 
+def _with_first(names: list[str]):
+    """Rows whose key several documents have, with what the first row of that key says.
+
+    Rows come sorted by key and document, which are their first columns.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows of the last key so far: its first row if given out already, or all rows of its only document.
+        held, given = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            columns = [c.to_numpy() for c in batch.columns]
+            if held:
+                columns = [np.concatenate(pair) for pair in zip(held, columns)]
+            key, ids = columns[:2]
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            counts = np.diff(np.r_[starts, len(key)])
+            several = ids[starts + counts - 1] != ids[starts]
+            rows = np.repeat(several, counts)
+            rows[:given] = False
+            first = np.repeat(starts, counts)[rows]
+            yield pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in columns] + [pa.array(c[first]) for c in columns[1:]],
+                                             names=names)
+            given = int(several[-1])
+            held = [c[starts[-1]:starts[-1] + 1 if given else None] for c in columns]
+    return run
+
+
+def _matched(rows: DataFrame) -> DataFrame:
+    """Join rows of (key, id, place, ...) with the first document that has the key, in one sort."""
+    key, *values = rows.columns
+    schema = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema]
+    schema += ["other" + part[2:] if part.startswith("id ") else f"other_{part}" for part in schema[1:]]
+    return rows.repartition(key).sortWithinPartitions(key, *values).mapInArrow(
+        _with_first([part.split()[0] for part in schema]), ", ".join(schema))
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     """Best chains of matches at places ``x`` (ascending) and ``y``, as (first, last) match numbers.
 
@@ -166,13 +219,11 @@ def _run_matches(shared: DataFrame, least: int) -> DataFrame:
     """Matches with the first document that has a whole run of seeds."""
     runs = (shared.select("id", "place", "seed", "other", "other_place").repartition("id").sortWithinPartitions("id", "place")
             .mapInArrow(_mixed_runs(least), "run bigint, id bigint, place int, span int"))
-    first = (runs.groupBy("run").agg(F.min(F.struct("id", "place", "span")).alias("first"), F.max("id").alias("last"))
-             .where("first.id < last").select("run", "first"))
     # Runs of equal width have matches all along, so that the chain does not break.
-    steps = F.expr("if(span = first.span, transform(sequence(0, span, 4), d -> struct(d as own, d as theirs)),"
-                   " array(struct(0 as own, 0 as theirs), struct(span as own, first.span as theirs)))")
-    return (runs.join(first, "run").where("id > first.id").withColumn("step", F.explode(steps))
-            .selectExpr("id", "first.id as other", "place + step.own as place", "first.place + step.theirs as other_place"))
+    steps = F.expr("if(span = other_span, transform(sequence(0, span, 4), d -> struct(d as own, d as theirs)),"
+                   " array(struct(0 as own, 0 as theirs), struct(span as own, other_span as theirs)))")
+    return (_matched(runs).where("id > other").withColumn("step", F.explode(steps))
+            .selectExpr("id", "other", "place + step.own as place", "other_place + step.theirs as other_place"))
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -313,11 +364,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & (F.length("text") > 2 * least - 2))
-    # Seeds are dealt once, for both the grouping and the join.
-    seeds = texts.mapInArrow(_seeds(least), "seed bigint, id bigint, place int").repartition("seed")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-             .where("first.id < last").select("seed", F.col("first.id").alias("other"), F.col("first.place").alias("other_place")))
-    shared = cut_lineage(seeds.join(first, "seed"))
+    shared = cut_lineage(_matched(texts.mapInArrow(_seeds(least), "seed bigint, id bigint, place int")))
     matches = shared.where("id > other").select("id", "other", "place", "other_place").union(_run_matches(shared, least))
     found = cut_lineage(matches.repartition("id").sortWithinPartitions("id", "other", "place", "other_place")
                         .mapInArrow(_chained, CHAIN).distinct())

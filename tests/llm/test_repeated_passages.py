@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from starload.llm.repeated_passages import GAP_COST, LONGEST_GAP, SEED, chains, drop_passages, repeated_passages
+from starload.llm.repeated_passages import GAP_COST, LONGEST_GAP, PERIOD, SEED, chains, drop_passages, repeated_passages, repetitions
 
 
 def prose(rnd, n):
@@ -125,3 +125,32 @@ def test_parts_in_earlier_documents_do_not_hide_a_whole_passage(spark):
     rows = [(i, " ".join(prose(rnd, 80) + part + prose(rnd, 80))) for i, part in enumerate(texts)]
     got = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert [(r.doc_id, r.other_id, r.n_words) for r in got] == [(3, 2, 56)]
+
+
+def test_repetitions_equal_a_walk_back():
+    rnd = random.Random(11)
+    texts = [[rnd.randrange(3) for _ in range(rnd.randrange(4))] * rnd.randrange(1, 9) + [9] * rnd.randrange(3) for _ in range(80)]
+    want = []
+    for text in texts:
+        for i in range(len(text)):
+            period = next((p for p in range(1, min(i, PERIOD) + 1) if text[i] == text[i - p]), 0)
+            start = i
+            while period and start >= period and text[start] == text[start - period]:
+                start -= 1
+            want.append((i - start - 1) // period + 1 if period else 0)
+    got = repetitions(np.array([w for t in texts for w in t], dtype=np.uint64), np.array([i for t in texts for i in range(len(t))]))
+    assert got.tolist() == want
+
+
+def test_a_few_words_over_and_over_are_one_passage(spark):
+    rnd = random.Random(12)
+    rows, want = [], set()
+    for k, words in enumerate([["so"], ["on", "and"], ["la", "di", "da"]]):
+        for i in range(30):
+            before = prose(rnd, rnd.randrange(5, 90))
+            rows.append((100 * k + i, " ".join(before + words * 100 + prose(rnd, 20))))
+            if i:
+                want.add((100 * k + i, len(before), 100 * len(words), 100 * k, first, 100 * len(words), 1.0))
+            else:
+                first = len(before)
+    assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == want
