@@ -2,8 +2,10 @@
 
 The density of a block is its characters per tag, lowered by the share of characters and
 tags that belong to links.  The block whose children have the largest densities in sum
-holds the main text.  The smallest density on the way from it up to the page's body is the
-threshold at which blocks beside that way (a headline, say) belong to it.  Inline markup is
+holds the main text.  It may be one section of the article only, so the element around the whole
+article is looked for above it, and all blocks of that belong to the main text.  The smallest
+density on the way from there up to the page's body is the threshold at which blocks beside that
+way (a headline, say) belong to it, too.  Inline markup is
 part of its block, and blocks that say what they are (menus, adverts, comments) are left
 out before anything is measured.  A form, or a name like "has-sidebar", may also belong to a
 wrapper of the whole page, so such a block stays if it holds most of the text outside links.
@@ -36,6 +38,10 @@ APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert
 # Comments can be longer than the article; they stay only around a page's heading or main part.
 TALK_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 WHOLE = frozenset({"html", "body", "main", "article"})
+# Elements that are part of an article, never all of it.
+PARTS = frozenset("section blockquote p pre ul ol li dl dt dd table tbody thead tr td th figure figcaption details".split())
+# Elements that hold menus which do not say so.
+GROUPS = frozenset("div section ul ol dl table".split())
 # An element that opens ends an open one of these kinds, unless a container lies between them.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset({"ul", "ol", "dl", "table", "menu"})
@@ -156,8 +162,23 @@ class _Page:
         close()
         return frozenset(start for start, size in held if 2 * size > plain)
 
-    def densities(self) -> tuple[list[float], list[float]]:
-        """Density of each block, and the sum of its children's (its own for a block without children)."""
+    def whole(self, best: int) -> int:
+        """The element around the article that the given block belongs to."""
+        way = [best]
+        while way[-1]:
+            way.append(self.parent[way[-1]])
+        for kind in ("article", "main"):
+            if found := [k for k in way if self.tag[k] == kind]:
+                return found[-1]
+        titled = set()
+        for k in (k for k, tag in enumerate(self.tag) if tag == "h1"):
+            while k >= 0 and k not in titled:
+                titled.add(k)
+                k = self.parent[k]
+        return next((k for k in way[:-1] if k in titled), next((k for k in way if self.tag[k] not in PARTS), 0))
+
+    def densities(self) -> tuple[list[float], list[float], list[bool]]:
+        """Density of each block, the sum of its children's (its own for a block without children), and whether it is mostly links."""
         size = len(self.parent)
         chars, link_chars = [0] * size, [0] * size
         for block, text, linked in self.texts:
@@ -179,7 +200,7 @@ class _Page:
             sums[k] = sums[k] or density[k]
             if k:
                 sums[self.parent[k]] += density[k]
-        return density, sums
+        return density, sums, [2 * lc > c for lc, c in zip(link_chars, chars)]
 
 
 def extract(html: str) -> str:
@@ -187,17 +208,28 @@ def extract(html: str) -> str:
     page = _Page(html)
     if not page.texts:
         return ""
-    density, sums = page.densities()
+    density, sums, linked = page.densities()
     best = max(range(len(sums)), key=lambda k: (sums[k], -k))
-    way = [best]
-    while way[-1] and page.tag[way[-1]] not in ("article", "main"):
+    whole = page.whole(best)
+    marked = page.tag[whole] in ("article", "main")
+    way = [whole]
+    while way[-1] and not marked:
         way.append(page.parent[way[-1]])
     threshold = min(density[k] for k in way)
-    kept = [False] * len(sums)
-    on_way = set(way[1:])
+    inner, k = {best}, best
+    while k > whole:
+        k = page.parent[k]
+        inner.add(k)
+    kept, on_way = [False] * len(sums), set(way[1:])
     for k in range(way[-1], len(sums)):
         up = page.parent[k]
-        kept[k] = k == best or k not in on_way and up >= 0 and (kept[up] or up in on_way and density[k] >= threshold)
+        if k in inner:
+            kept[k] = True
+        elif up in inner:
+            # Groups of links beside the text are menus, unless the page marks the article itself.
+            kept[k] = marked or not linked[k] or page.tag[k] not in GROUPS
+        elif k not in on_way and up >= 0:
+            kept[k] = kept[up] or up in on_way and density[k] >= threshold
     return "\n\n".join(text for block, text, _ in page.texts if kept[block] or block in on_way and len(text) >= threshold)
 
 
@@ -217,9 +249,9 @@ def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
             for start in range(0, whole.num_rows, BATCH_PAGES):
                 batch = whole.slice(start, BATCH_PAGES)
                 texts = [extract(h.as_py() or "") for h in batch.column(place)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                                 names=[*batch.schema.names, "_main"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
+                                                 names=[*others, "text"])
 
-    schema = kept.select("*", F.lit(None).cast("string").alias("_main")).schema
-    found = kept.mapInArrow(run, schema)
-    return found.drop("text").withColumnRenamed("_main", "text").withColumn("n_chars", F.length("text").cast("bigint"))
+    others = [c for c in kept.columns if c != "text"]
+    schema = kept.select(*others, F.lit(None).cast("string").alias("text")).schema
+    return kept.mapInArrow(run, schema).withColumn("n_chars", F.length("text").cast("bigint"))

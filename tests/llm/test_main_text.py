@@ -29,6 +29,24 @@ def test_wrappers_named_like_side_parts():
     assert extract(f"<body><div><h1>Title</h1><p>A short article.</p></div><div class=comments>{talk}</div>") == "Title\n\nA short article."
 
 
+def test_articles_of_several_parts():
+    long = "A sentence that says something of interest to those who read it. "
+    blocks = ["Title", "Intro.", "One", long * 5, long * 6, long * 4, "Two", long, "Said by a reader:", long * 9, "Subheading", "The end."]
+    blocks = [b.strip() for b in blocks]
+    parts = ("<h1>{}</h1><p>{}</p><section><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>"
+             "<p>{}</p><blockquote><p>{}</p></blockquote><h3>{}</h3><p>{}</p>").format(*blocks)
+    menu = "<ul><li><a href='/1'>One story</a><li><a href='/2'>Another story</a></ul>"
+    for page in (f"<article>{parts}</article>", f"<main>{parts}</main>", f"<div><div>{parts}</div></div>", f"<div>{parts}{menu}</div>",
+                 f"<div>{parts.replace('h1', 'h2')}</div>"):
+        assert extract(f"<body><div>{menu}</div>{page}<div>{menu}</div><footer>f</footer></body>").split("\n\n") == blocks, page
+
+
+def test_columns_with_clashing_names(spark):
+    df = spark.createDataFrame([("<p>a b</p>", 7, "x"), (None, 8, "y")], "text string, n_chars int, _main string")
+    got = main_text(df, html_col="text")
+    assert sorted(map(tuple, got.select("_main", "text", "n_chars").collect())) == [("x", "a b", 3), ("y", "", 0)]
+
+
 def test_page_shapes():
     assert extract("only text") == "only text"
     assert extract("<nav>menu</nav>") == extract("") == extract("<p>") == extract("<!-- <p>x") == ""
