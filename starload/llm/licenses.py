@@ -1,6 +1,7 @@
 """Licence notices in documents, found by comparing passages with licence templates.
 
-A document's passages are its whole text, its paragraphs, lines and sentences.
+A document's passages are its whole text, its paragraphs, lines and sentences, and the words from
+"licensed under" and the like on, as many as a notice may have.
 Passage and template are compared by the Dice coefficient of their sets of word
 bigrams: twice the shared bigrams over the sum of both set sizes.  A coefficient of
 at least t needs set sizes within a factor of t / (2 - t) of each other, so most
@@ -59,6 +60,18 @@ PARAGRAPHS = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
         " General Public License as published by the Free Software Foundation, either version 3 of the License,"
         " or (at your option) any later version."],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU"
+        " Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the"
+        " License, or (at your option) any later version."],
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        " Affero General Public License as published by the Free Software Foundation, either version 3 of the"
+        " License, or (at your option) any later version."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"
+        " was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
 }
 PARTS = [r"\n\s*\n", r"\n", r"(?<=[.!?;:])\s+"]
 
@@ -97,6 +110,16 @@ def _pattern(bigrams: list[str]) -> str:
     return r"(?i)\b(?:" + "|".join(options) + r")\b"
 
 
+def _notice_patterns() -> list[str]:
+    """Patterns whose first group is a notice's opening with the words after it, one for each length of notice."""
+    verbs = [o for o in OPENINGS if o.count(" ") == 1]
+    lengths = {len(re.findall(r"[a-z0-9]+", f"{verbs[0]} {form}")) for forms in NAMES.values() for form in forms}
+    gap = r"[^\p{L}\p{N}]+"
+    starts = "|".join(o.replace(" ", gap) for o in verbs)
+    # The look-ahead lets notices overlap.
+    return [rf"(?i)\b(?=((?:{starts})(?:{gap}[\p{{L}}\p{{N}}]+){{{n - 2}}}))" for n in sorted(lengths)]
+
+
 def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
                                        lambda a, b: F.concat_ws(" ", a, b)))
@@ -120,14 +143,15 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.col("text")
     passages = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.rlike(hint))
                 .select("id", F.explode(F.array_distinct(F.concat(
-                    F.array(text), *[F.split(text, part) for part in PARTS]))).alias("passage"))
+                    F.array(text), *[F.split(text, part) for part in PARTS],
+                    *[F.regexp_extract_all(text, F.lit(notice), F.lit(1)) for notice in _notice_patterns()]))).alias("passage"))
                 .where(F.col("passage").rlike(hint)))
     # Each explode of at most one value keeps the planner from repeating its expression in later ones.
-    # Repeated bigrams shrink a set, but no notice repeats most of its own.
     words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
-    sized = passages.select("id", "passage", F.explode(F.filter(F.array(words), lambda w: F.size(w).between(
-        2, math.floor(2 * largest / ratio)))).alias("words"))
-    sets = sized.select("id", "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("own"))
+    sized = passages.select("id", "passage", F.explode(F.filter(
+        F.array(words), lambda w: F.size(w) >= 2)).alias("words"))
+    sets = sized.select("id", "passage", F.explode(F.filter(
+        F.array(_bigrams(F.col("words"))), lambda b: F.size(b) <= largest / ratio)).alias("own"))
     size = F.size("own")
     near = F.filter(known, lambda t: (F.size(t.bigrams) >= size * ratio) & (size >= F.size(t.bigrams) * ratio))
     scored = F.transform(near, lambda t: F.struct(

@@ -11,6 +11,14 @@ DOCUMENTS = {
     6: None,
     7: "",
     8: "license license license",
+    9: "The text of this page is licensed under CC BY-NC 4.0 unless otherwise noted.",
+    10: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not\n"
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    11: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+        " any later version.",
+    12: "released under the ISC license " * 200,
+    13: "The wine is distributed under the MIT umbrella agreement of 1990.",
 }
 
 
@@ -22,8 +30,10 @@ def test_notices_are_found(spark):
     df = spark.createDataFrame([(i, t, "x", "y") for i, t in DOCUMENTS.items()],
                                "doc_id bigint, text string, license string, passage string")
     got = {(r.doc_id, r.license): r.dice for r in license_notices(df).collect()}
-    assert set(got) == {(1, "GPL-3.0"), (2, "MIT"), (3, "CC-BY-NC-4.0"), (3, "Apache-2.0"), (4, "ISC")}
+    assert set(got) == {(1, "GPL-3.0"), (2, "MIT"), (3, "CC-BY-NC-4.0"), (3, "Apache-2.0"), (4, "ISC"),
+                        (9, "CC-BY-NC-4.0"), (10, "MPL-2.0"), (11, "AGPL"), (12, "ISC")}
     assert got[2, "MIT"] == 1 and got[4, "ISC"] == 1
+    assert got[9, "CC-BY-NC-4.0"] == got[10, "MPL-2.0"] == got[11, "AGPL"] == 1
     assert license_notices(df.limit(0)).count() == 0
     assert license_notices(df.unionByName(df)).count() == len(got)
 
