@@ -38,6 +38,8 @@ RUNS, RUN_GAP = (2, 4, 8), 16
 COVER, STRETCH = 0.7, 8
 # Longest run of words whose repetitions are told apart.
 PERIOD = 16
+# Words from one match to the next where a whole run of seeds is matched.
+STEP = 4
 # Words beside a chain that its alignment may reach.
 MARGIN = 64
 # After words that differ, so many equal ones are looked for among the next EDIT.
@@ -124,10 +126,19 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
         return [(0, len(x) - 1)]
     scores, before = np.full(len(x), float(SEED)), [-1] * len(x)
     near = 0
+    dx, dy = np.diff(x), np.diff(y)
+    # A match in line with the one before follows that one, if no other near it reaches as far.
+    reach = np.maximum.accumulate(y + (np.r_[0, np.cumsum(dx > LONGEST_GAP)] << 32))
+    ahead = np.r_[True, (np.diff(reach) > 0) & (dx > 0)]
+    in_line = np.r_[False, (dx == dy) & (dx > 0) & (dx <= LONGEST_GAP) & ahead[:-1]].tolist()
     for k in range(1, len(x)):
         while x[k] - x[near] > LONGEST_GAP:
             near += 1
-        if near < k:
+        if in_line[k]:
+            gain = scores[k - 1] - GAP_COST * 2 * (x[k] - x[k - 1])
+            if gain > 0:
+                scores[k], before[k] = SEED + gain, k - 1
+        elif near < k:
             dx, dy = x[k] - x[near:k], y[k] - y[near:k]
             gains = np.where((dx > 0) & (dy > 0) & (dy <= LONGEST_GAP), scores[near:k] - GAP_COST * (dx + dy), 0)
             i = int(gains.argmax())
@@ -163,46 +174,48 @@ def widest(found: list[tuple]) -> list[tuple]:
     return kept
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Consecutive rows with equal values in the first columns, which are bounded by one document's length."""
-    kept: list[pa.RecordBatch] = []
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by their first one, in parts that hold all rows of their documents."""
+    kept: list[list[np.ndarray]] = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        change = np.zeros(batch.num_rows - 1, dtype=bool)
-        for c in columns[:keys]:
-            change |= c[1:] != c[:-1]
-        cuts = np.r_[0, np.flatnonzero(change) + 1, batch.num_rows]
-        if kept and any(kept[0][c][0] != columns[c][0] for c in range(keys)):
-            yield tuple(np.concatenate([k[c] for k in kept]) for c in range(len(columns)))
-            kept = []
-        for a, b in zip(cuts, cuts[1:]):
-            part = [c[a:b] for c in columns]
-            if b < batch.num_rows:
-                yield tuple(np.concatenate([*(k[c] for k in kept), part[c]]) for c in range(len(columns)))
+        if batch.num_rows:
+            columns = [c.to_numpy() for c in batch.columns]
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if kept and (last or kept[0][0][0] != columns[0][0]):
+                kept.append([c[:last] for c in columns])
+                yield [np.concatenate(parts) for parts in zip(*kept)]
                 kept = []
-            else:
-                kept.append(part)
+            elif last:
+                yield [c[:last] for c in columns]
+            kept.append([c[last:] for c in columns])
     if kept:
-        yield tuple(np.concatenate([k[c] for k in kept]) for c in range(len(kept[0])))
+        yield [np.concatenate(parts) for parts in zip(*kept)]
+
+
+def _cuts(*keys: np.ndarray) -> np.ndarray:
+    """Bounds of consecutive rows with equal keys."""
+    change = np.zeros(len(keys[0]) - 1, dtype=bool)
+    for key in keys:
+        change |= key[1:] != key[:-1]
+    return np.concatenate([[0], np.flatnonzero(change) + 1, [len(keys[0])]])
 
 
 def _mixed_runs(least: int):
     """Runs of a document's shared seeds whose first documents, or the places in them, do not go together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, x, seeds, others, y in _groups(batches, 1):
-            x, once = np.unique(x, return_index=True)
-            seeds, others, shift = seeds[once].view(np.uint64), others[once], y[once] - x
+        for ids, x, seeds, others, y in _documents(batches):
+            once = _cuts(ids, x)[:-1]
+            ids, x, seeds, others = ids[once], x[once].astype(np.int64), seeds[once].view(np.uint64), others[once]
+            shift = y[once] - x
             mixed = np.r_[0, np.cumsum((others[1:] != others[:-1]) | (shift[1:] != shift[:-1]))]
-            if not mixed[-1]:
-                continue
-            apart = np.r_[0, np.cumsum(np.diff(x) > RUN_GAP)]
+            new = ids[1:] != ids[:-1]
+            apart = np.r_[0, np.cumsum(new | (np.diff(x) > RUN_GAP))]
+            along = x + (np.r_[0, np.cumsum(new)] << 32)
             up, down = (np.cumprod(np.full(len(x), base, dtype=np.uint64), dtype=np.uint64) for base in (BASE, BASE_INVERSE))
             sums = np.r_[np.uint64(0), np.cumsum(seeds * up, dtype=np.uint64)]
             starts = np.arange(len(x))
             # A passage's outer seeds are at most three words from its ends.
-            whole = np.searchsorted(x, x + (least - SEED - 3), side="right") - 1
+            whole = np.searchsorted(along, along + (least - SEED - 3), side="right") - 1
             for last in (*(starts + n - 1 for n in RUNS), whole):
                 first = starts[last < len(x)]
                 last = last[first]
@@ -210,20 +223,43 @@ def _mixed_runs(least: int):
                 first, last = first[chosen], last[chosen]
                 keys = mix((sums[last + 1] - sums[first]) * down[first] + (last - first).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(first), ids[0])), pa.array(x[first]),
-                     pa.array(x[last] - x[first])], names=["run", "id", "place", "span"])
+                    [pa.array(keys.view(np.int64)), pa.array(ids[first]), pa.array(x[first].astype(np.int32)),
+                     pa.array((x[last] - x[first]).astype(np.int32))], names=["run", "id", "place", "span"])
     return run
 
 
 def _run_matches(shared: DataFrame, least: int) -> DataFrame:
-    """Matches with the first document that has a whole run of seeds."""
+    """Stretches that match the first document that has a whole run of seeds."""
     runs = (shared.select("id", "place", "seed", "other", "other_place").repartition("id").sortWithinPartitions("id", "place")
             .mapInArrow(_mixed_runs(least), "run bigint, id bigint, place int, span int"))
-    # Runs of equal width have matches all along, so that the chain does not break.
-    steps = F.expr("if(span = other_span, transform(sequence(0, span, 4), d -> struct(d as own, d as theirs)),"
-                   " array(struct(0 as own, 0 as theirs), struct(span as own, other_span as theirs)))")
-    return (_matched(runs).where("id > other").withColumn("step", F.explode(steps))
-            .selectExpr("id", "other", "place + step.own as place", "other_place + step.theirs as other_place"))
+    return _matched(runs).where("id > other").select("id", "other", "place", "other_place", "span", "other_span")
+
+
+def spread(ids: np.ndarray, others: np.ndarray, x: np.ndarray, y: np.ndarray, span: np.ndarray,
+           other_span: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Matches of matched stretches, as distinct (id, other, x, y) in this order.
+
+    Stretches equally wide on both sides have matches all along, so that a chain does not break;
+    those that overlap in the same way count as one.  Others match at both ends.
+    """
+    uneven = np.flatnonzero(span != other_span)
+    ids, others = np.r_[ids, ids[uneven]], np.r_[others, others[uneven]]
+    x, y = np.r_[x, x[uneven] + span[uneven]], np.r_[y, y[uneven] + other_span[uneven]]
+    ends = x + np.r_[np.where(span == other_span, span, 0), np.zeros(len(uneven), dtype=span.dtype)]
+    order = np.lexsort((x, y - x, others, ids))
+    ids, others, x, y, ends = ids[order], others[order], x[order].astype(np.int64), y[order].astype(np.int64), ends[order]
+    shift = y - x
+    cuts = _cuts(ids, others, shift)
+    lines = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)) << 32
+    reached = np.maximum.accumulate(lines + ends)
+    starts = np.flatnonzero(np.r_[True, (lines + x)[1:] > reached[:-1]])
+    lengths = (reached - lines)[np.r_[starts[1:], len(x)] - 1] - x[starts]
+    counts = -(-lengths // STEP) + 1
+    steps = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STEP
+    x = np.repeat(x[starts], counts) + np.minimum(steps, np.repeat(lengths, counts))
+    ids, others, y = np.repeat(ids[starts], counts), np.repeat(others[starts], counts), x + np.repeat(shift[starts], counts)
+    order = np.lexsort((y, x, others, ids))
+    return ids[order], others[order], x[order], y[order]
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -233,20 +269,18 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(c.split()[0], pa.int64() if "bigint" in c else pa.int32()) for c in CHAIN.split(", ")])
-    rows = []
-    for ids, others, x, y in _groups(batches, 1):
-        new = np.r_[True, (np.diff(others) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)]
-        others, x, y = others[new], x[new], y[new]
-        cuts = np.r_[0, np.flatnonzero(np.diff(others)) + 1, len(x)]
-        found = [(x[low + a], x[low + b], low, low + a, low + b) for low, high in zip(cuts, cuts[1:])
-                 for a, b in chains(x[low:high], y[low:high])]
-        ends = dict(zip(cuts.tolist(), cuts[1:].tolist()))
-        for _, _, _, a, b in widest([(int(s), int(e), np.unique(x[low:ends[int(low)]] // STRETCH), a, b) for s, e, low, a, b in found]):
-            rows.append((ids[0], x[a], x[b] + SEED, others[a], y[a], y[b] + SEED))
-        if len(rows) > 10_000:
-            yield _table(rows, schema)
-            rows = []
-    yield _table(rows, schema)
+    for columns in _documents(batches):
+        ids, others, x, y = spread(*columns)
+        cuts = _cuts(ids, others)
+        found: dict[int, list[tuple]] = {}
+        for low, high in zip(cuts.tolist(), cuts[1:].tolist()):
+            if high - low > 1:
+                stretches = None
+                for a, b in chains(x[low:high], y[low:high]):
+                    stretches = np.unique(x[low:high] // STRETCH) if stretches is None else stretches
+                    found.setdefault(int(ids[low]), []).append((int(x[low + a]), int(x[low + b]), stretches, low + a, low + b))
+        yield _table([(ids[a], x[a], x[b] + SEED, others[a], y[a], y[b] + SEED)
+                      for own in found.values() for *_, a, b in (widest(own) if len(own) > 1 else own)], schema)
 
 
 def _runs_of_interest(wanted: Broadcast):
@@ -276,25 +310,37 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*keys, "offset", "words"])
 
 
+def _first_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of equal words at the start, looked for in growing steps."""
+    done, step, n = 0, EDIT, min(len(a), len(b))
+    while done < n:
+        differ = a[done:min(n, done + step)] != b[done:min(n, done + step)]
+        at = int(differ.argmax())
+        if differ[at]:
+            return done + at
+        done, step = done + step, 2 * step
+    return n
+
+
 def _equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """Equal runs of words of both sides as (place in a, place in b, words), aligned from their start on."""
     i = j = 0
     runs = []
-    while (n := min(len(a) - i, len(b) - j)) > 0:
-        differ = a[i:i + n] != b[j:j + n]
-        run = int(differ.argmax())
-        run = run if differ[run] else n
+    # Sums that tell runs of AGREE words apart.
+    p, q = (sum((s[k:len(s) - AGREE + 1 + k] * (BASE >> np.uint64(k)) for k in range(AGREE)))
+            if len(s) >= AGREE else np.zeros(0, np.uint64) for s in (a.astype(np.uint64), b.astype(np.uint64)))
+    while i < len(a) and j < len(b):
+        run = _first_difference(a[i:], b[j:])
         if run:
             runs.append((i, j, run))
         i, j = i + run, j + run
-        p, q = (np.lib.stride_tricks.sliding_window_view(s, AGREE) if len(s) >= AGREE else np.zeros((0, AGREE), np.uint32)
-                for s in (a[i:i + EDIT], b[j:j + EDIT]))
-        di, dj = np.nonzero((p[:, None] == q[None]).all(axis=2))
+        di, dj = np.nonzero(p[i:i + EDIT - AGREE + 1, None] == q[j:j + EDIT - AGREE + 1])
         if not len(di):
             break
         k = int(np.argmin(np.maximum(di, dj) * EDIT + np.minimum(di, dj)))
         within = min(int(di[k]), int(dj[k]))
-        runs += [(i + t, j + t, 1) for t in np.flatnonzero(a[i:i + within] == b[j:j + within]).tolist()]
+        if within:
+            runs += [(i + t, j + t, 1) for t in np.flatnonzero(a[i:i + within] == b[j:j + within]).tolist()]
         i, j = i + int(di[k]), j + int(dj[k])
     return runs
 
@@ -345,6 +391,8 @@ def _aligned(least: int, similarity: float):
                 if back and ahead and all(back[-1][side] + back[-1][2] == ahead[0][side] for side in (0, 1)):
                     ahead[0] = (*back[-1][:2], back.pop()[2] + ahead[0][2])
                 runs = back + ahead
+                if sum(n for _, _, n in runs) < similarity * least:
+                    continue
                 rows += [(key, start - p + i, n, other, other_start - q + j, m, same / max(n, m))
                          for i, n, j, m, same in similar_parts(runs, least, similarity)]
             yield _table(rows, schema)
@@ -365,8 +413,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & (F.length("text") > 2 * least - 2))
     shared = cut_lineage(_matched(texts.mapInArrow(_seeds(least), "seed bigint, id bigint, place int")))
-    matches = shared.where("id > other").select("id", "other", "place", "other_place").union(_run_matches(shared, least))
-    found = cut_lineage(matches.repartition("id").sortWithinPartitions("id", "other", "place", "other_place")
+    single = shared.where("id > other").selectExpr("id", "other", "place", "other_place", "0 as span", "0 as other_span")
+    found = cut_lineage(single.union(_run_matches(shared, least)).repartition("id").sortWithinPartitions("id")
                         .mapInArrow(_chained, CHAIN).distinct())
     keys = ["id", "start", "other", "other_start"]
     sides = found.select(F.col("id").alias("doc"), *keys, F.lit(0).alias("side"), F.col("start").alias("begin"), F.col("finish").alias("end"))

@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from starload.llm.repeated_passages import GAP_COST, LONGEST_GAP, PERIOD, SEED, chains, drop_passages, repeated_passages, repetitions
+from starload.llm.repeated_passages import (GAP_COST, LONGEST_GAP, PERIOD, SEED, chains, drop_passages, repeated_passages, repetitions,
+                                            spread)
 
 
 def prose(rnd, n):
@@ -154,3 +155,10 @@ def test_a_few_words_over_and_over_are_one_passage(spark):
             else:
                 first = len(before)
     assert set(map(tuple, repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())) == want
+
+
+def test_overlapping_stretches_match_once_along_their_width():
+    rows = [(1, 0, 5, 7, 10, 10), (1, 0, 12, 14, 9, 9), (1, 0, 40, 42, 0, 0), (1, 0, 41, 50, 3, 5), (2, 0, 5, 7, 0, 0), (2, 0, 5, 7, 0, 0)]
+    got = list(zip(*(c.tolist() for c in spread(*(np.array(c) for c in zip(*rows))))))
+    whole = [(1, 0, x, x + 2) for x in (5, 9, 13, 17, 21)]
+    assert got == [*whole, (1, 0, 40, 42), (1, 0, 41, 50), (1, 0, 44, 55), (2, 0, 5, 7)]
