@@ -283,33 +283,21 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                       for own in found.values() for *_, a, b in (widest(own) if len(own) > 1 else own)], schema)
 
 
-def _runs_of_interest(wanted: Broadcast):
-    """Rows whose slot is set in the filter."""
+def _word_hashes(wanted: Broadcast):
+    """Ids and word hashes, four bytes each, of the texts whose slot is set in the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(2).to_numpy() - 1
-            yield batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7)) & 1 > 0)).select([0, 1])
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7)) & 1 > 0))
+            for first, words in word_chunks(batch.column(1)):
+                hashes = (words.hashes >> np.uint64(32)).astype(np.uint32)
+                n = len(words.bounds) - 1
+                data = pa.Array.from_buffers(pa.binary(), n, [
+                    None, pa.py_buffer((4 * words.bounds).astype(np.int32)), pa.py_buffer(hashes)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), data], names=["id", "words"])
     return run
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of each chain's part of the text, with a margin on both sides."""
-    held, hashes = None, np.zeros(0, dtype=np.uint32)
-    for batch in batches:
-        owners, begins, ends = (batch.column(c).to_pylist() for c in ("doc", "begin", "end"))
-        texts, offsets, data = batch.column(0), [], []
-        for row, (doc, begin, end) in enumerate(zip(owners, begins, ends)):
-            if doc != held:
-                _, words = next(word_chunks(texts.slice(row, 1)))
-                held, hashes = doc, (words.hashes >> np.uint64(32)).astype(np.uint32)
-            offsets.append(min(begin, MARGIN))
-            data.append(hashes[max(0, begin - MARGIN):end + MARGIN].tobytes())
-        keys = ["id", "start", "other", "other_start", "side"]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(k) for k in keys), pa.array(offsets, pa.int32()), pa.array(data, pa.binary())],
-            names=[*keys, "offset", "words"])
-
-
 def _first_difference(a: np.ndarray, b: np.ndarray) -> int:
     """Number of equal words at the start, looked for in growing steps."""
     done, step, n = 0, EDIT, min(len(a), len(b))
@@ -421,9 +409,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sides = sides.unionByName(found.select(F.col("other").alias("doc"), *keys, F.lit(1).alias("side"),
                                            F.col("other_start").alias("begin"), F.col("other_finish").alias("end")))
     wanted = texts.sparkSession.sparkContext.broadcast(id_filter(sides.select(F.col("doc").alias("id"))))
-    held = texts.select("id", "text", filter_slot()).mapInArrow(_runs_of_interest(wanted), "id bigint, text string")
-    slices = (held.join(sides, F.col("doc") == held.id).select("text", "doc", "begin", "end", *(sides[k] for k in keys), "side")
-              .mapInArrow(_slices, "id bigint, start int, other bigint, other_start int, side int, offset int, words binary"))
+    held = texts.select("id", "text", filter_slot()).mapInArrow(_word_hashes(wanted), "doc bigint, words binary")
+    # Each chain's part of the words, with a margin on both sides.  Texts are read before the join, which
+    # repeats a document for each of its chains.
+    before = F.least("begin", F.lit(MARGIN))
+    part = F.substring("words", 4 * (F.col("begin") - before) + 1, 4 * (before + F.col("end") - F.col("begin") + MARGIN))
+    slices = held.join(sides, "doc").select(*keys, "side", before.alias("offset"), part.alias("words"))
     passages = (slices.repartition("id").sortWithinPartitions(*keys, "side").mapInArrow(
         _aligned(least, similarity), "id bigint, first_word bigint, n_words bigint, other bigint, other_first_word bigint,"
                                      " other_n_words bigint, similarity double"))

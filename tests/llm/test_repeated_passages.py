@@ -162,3 +162,12 @@ def test_overlapping_stretches_match_once_along_their_width():
     got = list(zip(*(c.tolist() for c in spread(*(np.array(c) for c in zip(*rows))))))
     whole = [(1, 0, x, x + 2) for x in (5, 9, 13, 17, 21)]
     assert got == [*whole, (1, 0, 40, 42), (1, 0, 41, 50), (1, 0, 44, 55), (2, 0, 5, 7)]
+
+
+def test_texts_are_not_repeated_for_each_document_that_shares_a_passage(spark):
+    shared = " ".join(f"w{k}" for k in range(80))
+    docs = spark.createDataFrame([(k, f"a{k} {shared} b{k}") for k in range(5)], "doc_id bigint, text string")
+    found = repeated_passages(docs)
+    assert sorted((r.doc_id, r.other_id, r.first_word, r.n_words) for r in found.collect()) == [(k, 0, 1, 80) for k in range(1, 5)]
+    above_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[0]
+    assert "words#" in above_join and "text#" not in above_join
