@@ -1,10 +1,13 @@
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
-from starload.operators.graph import connected_components, cooccurrence, edge_components, weighted_pagerank
+from starload.operators.graph import (_cooccurrence, connected_components, cooccurrence, edge_components,
+                                      weighted_pagerank)
 
 
 def incidence(n_entities=300, n_items=40, seed=3):
@@ -112,3 +115,18 @@ def test_edge_components_keep_separate_groups_apart(spark):
 
 def test_edge_components_of_no_edges(spark):
     assert edge_components(spark.createDataFrame([], "x bigint, y bigint"), "x", "y").count() == 0
+
+
+def test_counting_pairs_keeps_one_table_of_the_catalogue():
+    n = 3000
+    batches = [pd.DataFrame({"e": np.repeat(np.arange(2000), 3) + 2000 * k, "i": np.tile([0, 7, n - 1], 2000)}) for k in range(3)]
+    tracemalloc.start()
+    counts = pd.concat(_cooccurrence(0, n, 0, n)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(counts.itertuples(index=False, name=None)) == [(0, 7, 6000), (0, n - 1, 6000), (7, n - 1, 6000)]
+    assert peak < 1.5 * 8 * n * n
+
+
+def test_weighted_pagerank_of_no_edges(spark):
+    assert weighted_pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
