@@ -130,3 +130,9 @@ def test_counting_pairs_keeps_one_table_of_the_catalogue():
 
 def test_weighted_pagerank_of_no_edges(spark):
     assert weighted_pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
+
+
+def test_weighted_pagerank_gives_equal_nodes_equal_scores(spark):
+    edges = [(f"leaf{a}", f"hub{b}", 1.0 + b * b) for a in range(60) for b in range(9)]
+    df = spark.createDataFrame(edges, "src string, dst string, w double").repartition(7)
+    assert len({r.s for r in weighted_pagerank(df).collect() if r.node.startswith("leaf")}) == 1
